@@ -139,17 +139,26 @@ class VersionedTable:
         self._commit(new_version, {"parts": parts})
         return new_version
 
-    def replace_partitions(self, df: DataFrame, version: int | None = None) -> int:
-        """Replace the partitions present in ``df``, carrying every other partition over."""
+    def replace_partitions(self, df: DataFrame, version: int | None = None,
+                           touched: Sequence[str] = ()) -> int:
+        """Replace the partitions present in ``df``, carrying every other partition over.
+
+        Partitions named in ``touched`` that ``df`` no longer fills are dropped from
+        the new version, so a merge that deletes the last rows of a month is kept.
+        """
         current = self.current_version()
         new_version = (current + 1) if version is None else version
         manifest = self._manifest(current)
         _, parts = self._stage(df)
-        merged = dict(manifest["parts"])
+        merged = {k: v for k, v in manifest["parts"].items() if k not in set(touched)}
         merged.update(parts)
         self._commit(new_version, {"parts": merged})
         return new_version
 
+    def partitions_from(self, first: str) -> list[str]:
+        """Current partition values not below ``first`` (ISO dates sort as strings)."""
+        return sorted(k for k in self._manifest(self.current_version())["parts"] if k >= first)
+
     def is_committed(self, version: int) -> bool:
         return version in self.versions()
 
