@@ -127,8 +127,8 @@ def report_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------
 # The same results stated in SQL over a view named report_lines (and the line
-# feed views for reconciliation). Fields are split by masking commas inside
-# double quotes; lines whose quotes are unbalanced are never valid data.
+# feed views for reconciliation). Fields are split at commas followed by an even
+# number of double quotes, by masking the other commas.
 # --------------------------------------------------------------------------
 
 def _field(i: int) -> str:
@@ -163,7 +163,7 @@ _CLASSIFIED_CTE = f"""cleaned AS (
 ), split AS (
   SELECT *, list_transform(
       string_split(array_to_string(list_transform(string_split(l, '"'),
-        lambda x, i: CASE WHEN i % 2 = 0 THEN replace(x, ',', chr(1)) ELSE x END), '"'), ','),
+        lambda x, i: CASE WHEN (len(string_split(l, '"')) - i) % 2 = 1 THEN replace(x, ',', chr(1)) ELSE x END), '"'), ','),
       lambda x: trim(replace(x, chr(1), ','))) AS fs
   FROM cleaned
 ), dated AS (

@@ -29,8 +29,8 @@ from rebound.functions.modes import MODE_COLUMNS, ratio_column, total_column
 HEADER_FIRST_FIELD = "report_date"
 DATA_FIELDS = 1 + 2 * len(MODE_COLUMNS)
 
-# A comma not inside double quotes: an even number of quotes follows it.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Stand-in for a comma inside double quotes while a line is split into fields.
+_MASK = "\u0001"
 _US_DATE = r"^\d{2}/\d{2}/\d{4}$"
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 _RIDERS = r'^(\d+|"\d+"|"\d{1,3}(,\d{3})+")?$'
@@ -42,6 +42,23 @@ def _clean(raw: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(raw, r"^\uFEFF", ""), r"\r\z", "")
 
 
+def split_fields(line: Column) -> Column:
+    """Split on commas outside double quotes, then trim spaces from each field.
+
+    A comma separates fields when an even number of quotes follows it. Cutting the
+    line at its quotes gives segments; a segment followed by an odd number of
+    quotes is inside a quoted field, so its commas are masked before the split and
+    restored after. Linear in the line length, with no regular-expression
+    lookahead.
+    """
+    segments = F.split(line, '"', -1)
+    last = F.size(segments) - 1
+    masked = F.transform(segments, lambda seg, i: F.when((last - i) % 2 == 1, F.translate(seg, ",", _MASK))
+                         .otherwise(seg))
+    fields = F.split(F.array_join(masked, '"'), ",", -1)
+    return F.transform(fields, lambda f: F.trim(F.translate(f, _MASK, ",")))
+
+
 def _report_date(field: Column) -> Column:
     return (F.when(field.rlike(_US_DATE), F.try_to_date(field, "MM/dd/yyyy"))
             .when(field.rlike(_ISO_DATE), F.try_to_date(field, "yyyy-MM-dd")))
@@ -60,8 +77,7 @@ def _ratio(field: Column) -> Column:
 def classify_report_lines(report_lines: DataFrame) -> DataFrame:
     """Every report line with ``line_kind`` and, for data lines, its typed values."""
     cleaned = _clean(F.col("raw_line"))
-    fields = F.transform(F.split(cleaned, _SPLIT, -1), lambda f: F.trim(f))
-    step = report_lines.withColumns({"_text": F.trim(cleaned), "_fields": fields})
+    step = report_lines.withColumns({"_text": F.trim(cleaned), "_fields": split_fields(cleaned)})
     f = [F.get(F.col("_fields"), i) for i in range(DATA_FIELDS)]
     ride_date = _report_date(f[0])
     shape_ok = F.size("_fields") == DATA_FIELDS
@@ -83,13 +99,25 @@ def classify_report_lines(report_lines: DataFrame) -> DataFrame:
 MEASURE_COLUMNS = tuple(c for prefix, _ in MODE_COLUMNS for c in (total_column(prefix), ratio_column(prefix)))
 
 
+def _lines_of_kind(classified: DataFrame, kind: str, columns: list[str]) -> DataFrame:
+    """Rows of one kind, selected through a generator rather than a filter.
+
+    A filter on ``line_kind`` would be pushed below the projection that splits
+    the fields and inline that split once per field reference; a one-or-none
+    element array expanded by ``inline`` keeps the split computed once per line.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    picked = F.filter(F.array(row), lambda r: F.col("line_kind") == F.lit(kind))
+    return classified.select(F.inline(picked))
+
+
 def parsed_report_rows(classified: DataFrame) -> DataFrame:
     """Valid data lines as typed wide rows, one per line."""
-    return classified.where(F.col("line_kind") == "data").select(
-        "report_id", "agency_id", "file_name", "received_at", "ride_date", *MEASURE_COLUMNS)
+    return _lines_of_kind(classified, "data",
+                          ["report_id", "agency_id", "file_name", "received_at", "ride_date", *MEASURE_COLUMNS])
 
 
 def quarantined_report_lines(classified: DataFrame) -> DataFrame:
     """Lines that are neither blank, a header nor valid data, columns unchanged."""
-    return classified.where(F.col("line_kind") == "invalid").select(
-        "report_id", "agency_id", "file_name", "line_no", "received_at", "raw_line")
+    return _lines_of_kind(classified, "invalid",
+                          ["report_id", "agency_id", "file_name", "line_no", "received_at", "raw_line"])

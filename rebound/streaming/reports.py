@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from rebound.functions.calendar import month_start
 from rebound.operators import upsert
-from rebound.sources.reports import MEASURE_COLUMNS, classify_report_lines, quarantined_report_lines
+from rebound.sources.reports import (MEASURE_COLUMNS, classify_report_lines, parsed_report_rows,
+                                     quarantined_report_lines)
 from rebound.sources.tables import REPORT_LINES_SCHEMA, WIDE_DAILY_SCHEMA
 from rebound.sources.versioned import VersionedTable
 from rebound.streaming.merge import merge_latest, stream_table
@@ -48,7 +49,7 @@ class ReportStream:
         try:
             bad = quarantined_report_lines(classified).withColumn("batch_id", F.lit(batch_id).cast("long"))
             self.quarantine.replace_partitions(bad, version, touched=[str(batch_id)])
-            rows = (classified.where(F.col("line_kind") == "data")
+            rows = (parsed_report_rows(classified)
                     .select("agency_id", "ride_date", *MEASURE_COLUMNS, "received_at", "report_id")
                     .withColumn("ride_month", month_start(F.col("ride_date"))))
             merge_latest(self.wide, rows, ["agency_id", "ride_date"], upsert.report_precedence(), version)
