@@ -72,10 +72,11 @@ def damped_seasonal_forecast(monthly: DataFrame, keys: Sequence[str], target_yea
         (F.col("_base_pct") * pct_factor).alias("forecast_pct_of_2019"))
 
 
-def mean_absolute_percentage_error(forecast: DataFrame, actual: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: mean of ``|forecast - actual| / actual`` in percent over matching months with riders."""
+def mean_absolute_percentage_error(forecast: DataFrame, actual: DataFrame, keys: Sequence[str],
+                                   by: Sequence[str] = ()) -> DataFrame:
+    """Mean of ``|forecast - actual| / actual`` in percent over fully observed months, per ``by``."""
     joined = forecast.join(actual.select(*keys, "month", F.col("riders").alias("_actual"),
                                          F.col("days").alias("_days")), [*keys, "month"])
     full = joined.where((F.col("_actual") > 0) & (F.col("_days") == F.dayofmonth(F.last_day("month"))))
-    return full.agg((F.avg(F.abs(F.col("forecast_riders") - F.col("_actual")) / F.col("_actual")) * 100)
-                    .alias("mape_pct"), F.count(F.lit(1)).alias("months"))
+    error = F.abs(F.col("forecast_riders") - F.col("_actual")) / F.col("_actual")
+    return full.groupBy(*by).agg((F.avg(error) * 100).alias("mape_pct"), F.count(F.lit(1)).alias("months"))

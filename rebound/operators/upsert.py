@@ -1,15 +1,16 @@
 """Keep one current row per key, and sort out rows unfit for analysis.
 
 A feed may deliver a key many times: exact re-sends, corrections with a later
-report time, backfills that arrive late. The current row of a key is the first
-in a precedence order (latest report first, then deterministic tie-breaks), so the
-result does not depend on arrival order or batching, and merging rows already
-merged changes nothing.
-
-The winner is picked with ``row_number`` over a window partitioned by the key.
-Callers can first cluster the input by a coarser key (for example ``line_id``
-when the key is ``(line_id, ride_date)``): the window then reuses that one
-shuffle, and so does every later per-line window or aggregate.
+report time, backfills that arrive late. The current row of a key is the
+greatest in a precedence order (latest report first, then deterministic
+tie-breaks), so the result does not depend on arrival order or batching, and
+merging rows already merged changes nothing.
+
+The winner is one grouped aggregate, ``max(struct(precedence..., payload...))``:
+struct comparison is field by field with NULL lowest, which is exactly the
+precedence. Being an aggregate, it is combined map-side before the shuffle, so
+a key delivered millions of times (a hot group of copies) is reduced in every
+task first and never gathered whole into one task.
 """
 
 from __future__ import annotations
@@ -19,17 +20,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Precedence of line-feed rows for one (line, day): the latest report wins; among
-# rows reported at the same instant, the greater total, then the greater ratio
-# (NULL lowest), then the feed name last in binary order, then the agency.
-def feed_precedence() -> tuple[Column, ...]:
-    return (
-        F.col("reported_at").desc_nulls_last(),
-        F.col("total").desc_nulls_last(),
-        F.col("pct_2019").desc_nulls_last(),
-        F.col("feed").desc_nulls_last(),
-        F.col("agency_id").desc_nulls_last(),
-    )
+# Precedence of line-feed rows for one (line, day), greatest first: the latest
+# report wins; among rows reported at the same instant, the greater total, then
+# the greater ratio (NULL lowest), then the feed name last in binary order, then
+# the greater agency id.
+FEED_RANK = ("reported_at", "total", "pct_2019", "feed", "agency_id")
+
+# Precedence of parsed report rows for one (agency, day): the latest received
+# line wins, then the greater report id.
+REPORT_RANK = ("received_at", "report_id")
+
 
 # Order in which the first version of a (line, day) is found: earliest report,
 # then the smaller total (NULL lowest).
@@ -41,35 +41,27 @@ def feed_first_version() -> tuple[Column, ...]:
         F.col("feed").asc_nulls_first(),
     )
 
-# Precedence of parsed report rows for one (agency, day): the latest received
-# line wins, then the greater report id.
-def report_precedence() -> tuple[Column, ...]:
-    return (
-        F.col("received_at").desc_nulls_last(),
-        F.col("report_id").desc_nulls_last(),
-    )
+
+def feed_current_version() -> tuple[Column, ...]:
+    """``FEED_RANK`` as a window ordering, greatest first."""
+    return tuple(F.col(c).desc_nulls_last() for c in FEED_RANK)
+
 
 FEED_COLUMNS = ("line_id", "ride_date", "agency_id", "total", "pct_2019", "reported_at", "feed")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], precedence: Sequence[Column],
-                   cluster_by: Sequence[str] | None = None) -> DataFrame:
-    """The first row of each key in ``precedence`` order; all columns copied from it."""
-    if cluster_by:
-        df = df.repartition(*cluster_by)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*precedence))
-    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+def latest_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> DataFrame:
+    """The row of each key that is greatest by the ``rank`` columns (NULL lowest); all columns kept."""
+    payload = [c for c in df.columns if c not in keys and c not in rank]
+    best = F.max(F.struct(*rank, *payload)).alias("_best")
+    picked = df.groupBy(*keys).agg(best)
+    return picked.select(*keys, *[F.col("_best")[c].alias(c) for c in [*rank, *payload]]).select(*df.columns)
 
 
 def latest_feed_rows(feed: DataFrame) -> DataFrame:
-    """One current row per (line_id, ride_date) of a line feed; undated rows are left out.
-
-    The feed is clustered by ``line_id`` so that per-line work downstream (series
-    windows, monthly roll-ups) needs no further shuffle. A line holds at most one
-    row per day plus its corrections, so no line can swamp a task.
-    """
+    """One current row per (line_id, ride_date) of a line feed; undated rows are left out."""
     dated = feed.select(*FEED_COLUMNS).where(F.col("ride_date").isNotNull())
-    return latest_per_key(dated, ["line_id", "ride_date"], feed_precedence(), cluster_by=["line_id"])
+    return latest_per_key(dated, ["line_id", "ride_date"], FEED_RANK)
 
 
 def feed_quarantine(feed: DataFrame, lines: DataFrame) -> DataFrame:
@@ -91,16 +83,16 @@ def feed_quarantine(feed: DataFrame, lines: DataFrame) -> DataFrame:
 def feed_revisions(feed: DataFrame) -> DataFrame:
     """(line, day) keys delivered as two or more distinct rows: version count, first and current total.
 
-    Exact re-sends count once. The current row follows ``feed_precedence()``; the
+    Exact re-sends count once. The current row follows ``FEED_RANK``; the
     first is the earliest report (ties: the smaller total, NULL lowest).
     """
     keys = ["line_id", "ride_date"]
-    distinct = (feed.select(*FEED_COLUMNS).where(F.col("ride_date").isNotNull())
-                .repartition("line_id").distinct())
+    # Exact copies collapse map-side in the distinct aggregate before any shuffle.
+    distinct = feed.select(*FEED_COLUMNS).where(F.col("ride_date").isNotNull()).distinct()
     by_key = Window.partitionBy(*keys)
     ranked = distinct.withColumns({
         "versions": F.count(F.lit(1)).over(by_key),
-        "_current": F.row_number().over(by_key.orderBy(*feed_precedence())),
+        "_current": F.row_number().over(by_key.orderBy(*feed_current_version())),
         "_first": F.row_number().over(by_key.orderBy(*feed_first_version())),
     }).where(F.col("versions") >= 2)
     first, current = F.col("_first") == 1, F.col("_current") == 1

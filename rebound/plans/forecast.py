@@ -34,3 +34,27 @@ def recovery_forecast(spark: SparkSession, root: str, target_year: int = TARGET_
 def recovery_forecast_2026(spark: SparkSession, root: str) -> DataFrame:
     """Monthly riders per mode forecast for 2026 from the monthly series."""
     return recovery_forecast(spark, root, TARGET_YEAR)
+
+
+def forecast_backtest(spark: SparkSession, root: str, years: tuple[int, ...] = (2023, 2024, 2025),
+                      damping: float = forecast.DEFAULT_DAMPING) -> DataFrame:
+    """Held-out accuracy per mode: each year forecast from the years before it.
+
+    Reports the mean absolute percentage error of the damped forecast next to
+    the plain seasonal-naive one (last year's same month), over fully observed
+    months, so the damping can be judged on the data itself.
+    """
+    monthly = mode_monthly_means(spark, root)
+    out = None
+    for year in years:
+        train = monthly.where(F.year("month") < year)
+        actual = monthly.where(F.year("month") == year)
+        damped = forecast.mean_absolute_percentage_error(
+            forecast.damped_seasonal_forecast(train, ["mode"], year, damping), actual, ["mode"], ["mode"])
+        naive = forecast.mean_absolute_percentage_error(
+            forecast.damped_seasonal_forecast(train, ["mode"], year, 0.0), actual, ["mode"], ["mode"])
+        scored = damped.select("mode", "months", F.col("mape_pct").alias("damped_mape_pct")).join(
+            naive.select("mode", F.col("mape_pct").alias("seasonal_naive_mape_pct")), "mode").select(
+            F.lit(year).alias("held_out_year"), "mode", "months", "damped_mape_pct", "seasonal_naive_mape_pct")
+        out = scored if out is None else out.unionByName(scored)
+    return out

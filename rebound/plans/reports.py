@@ -7,9 +7,10 @@ report winning with its twelve values taken whole. The agency analyses unpivot
 that table with ``agency_id`` kept as a series key and apply the same operators
 as the single-table analyses.
 
-Partitioning: the upsert window is keyed by (agency, day), so the hub agency's
-reports spread over all its days; per-series windows are keyed by (agency, mode),
-whose rows are bounded by the number of days; grouped profiles combine map-side.
+Partitioning: the upsert is an aggregate keyed by (agency, day), combined
+map-side, so re-sent files and the hub agency's reports spread over all days;
+per-series windows are keyed by (agency, mode), whose rows are bounded by the
+number of days; grouped profiles combine map-side.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def _classified(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_report_rows(parsed: DataFrame) -> DataFrame:
     """One wide row per (agency, day): the latest received line wins, then the greater report id."""
-    latest = upsert.latest_per_key(parsed, ["agency_id", "ride_date"], upsert.report_precedence())
+    latest = upsert.latest_per_key(parsed, ["agency_id", "ride_date"], upsert.REPORT_RANK)
     return latest.select("agency_id", "ride_date", *MEASURE_COLUMNS)
 
 

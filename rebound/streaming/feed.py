@@ -86,16 +86,14 @@ class LineFeedStream:
             if self.anomalies is not None:
                 self._update_anomalies(dated, version)
             # Commit the current-row table last: it marks the batch as done.
-            merge_latest(self.latest, dated, ["line_id", "ride_date"], upsert.feed_precedence(), version,
-                         cluster_by=["line_id"])
+            merge_latest(self.latest, dated, ["line_id", "ride_date"], upsert.FEED_RANK, version)
         finally:
             batch.unpersist()
 
     def _latest_after(self, dated: DataFrame, months: list[str]) -> DataFrame:
         """Current rows of ``months`` as they will be once ``dated`` is merged."""
         current = self.latest.read_partitions(months)
-        return upsert.latest_per_key(current.unionByName(dated), ["line_id", "ride_date"],
-                                     upsert.feed_precedence(), cluster_by=["line_id"])
+        return upsert.latest_per_key(current.unionByName(dated), ["line_id", "ride_date"], upsert.FEED_RANK)
 
     def _update_monthly(self, dated: DataFrame, version: int) -> None:
         months = touched_months(dated, "ride_month")

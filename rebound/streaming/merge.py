@@ -14,10 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebound.functions.calendar import month_start
 from rebound.operators.upsert import latest_per_key
 from rebound.sources.tables import table_path
 from rebound.sources.versioned import VersionedTable
@@ -29,21 +28,15 @@ def touched_months(rows: DataFrame, month_col: str) -> list[str]:
 
 
 def merge_latest(table: VersionedTable, updates: DataFrame, keys: Sequence[str],
-                 precedence: Sequence[Column], version: int,
-                 cluster_by: Sequence[str] | None = None) -> list[str]:
+                 rank: Sequence[str], version: int) -> list[str]:
     """Upsert ``updates`` into ``table`` (partitioned by month); returns the months rewritten."""
     months = touched_months(updates, table.partition_col)
     current = table.read_partitions(months)
-    merged = latest_per_key(current.unionByName(updates.select(*table.schema.fieldNames())),
-                            keys, precedence, cluster_by)
+    merged = latest_per_key(current.unionByName(updates.select(*table.schema.fieldNames())), keys, rank)
     table.replace_partitions(merged, version)
     return months
 
 
-def with_month(df: DataFrame, date_col: str, out_col: str) -> DataFrame:
-    return df.withColumn(out_col, month_start(F.col(date_col)))
-
-
 def stream_table(spark: SparkSession, root: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` under ``root`` as a stream of new Parquet files.

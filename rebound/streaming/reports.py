@@ -52,7 +52,7 @@ class ReportStream:
             rows = (parsed_report_rows(classified)
                     .select("agency_id", "ride_date", *MEASURE_COLUMNS, "received_at", "report_id")
                     .withColumn("ride_month", month_start(F.col("ride_date"))))
-            merge_latest(self.wide, rows, ["agency_id", "ride_date"], upsert.report_precedence(), version)
+            merge_latest(self.wide, rows, ["agency_id", "ride_date"], upsert.REPORT_RANK, version)
         finally:
             classified.unpersist()
 

@@ -45,3 +45,10 @@ def test_forecast_covers_every_month_and_mode(spark, data_dir):
     out = plan.recovery_forecast_2026(spark, f"{data_dir}/sf0.01")
     assert out.count() == 72
     assert out.where(F.col("forecast_riders").isNull()).count() == 0
+
+
+def test_backtest_reports_each_mode_and_year(spark, data_dir):
+    rows = plan.forecast_backtest(spark, f"{data_dir}/sf0.01").collect()
+    assert len(rows) == 18
+    assert all(r.months > 0 for r in rows)
+    assert sum(r.damped_mape_pct for r in rows) < sum(r.seasonal_naive_mape_pct for r in rows)
