@@ -10,6 +10,8 @@ a failed run leaves the previous outputs readable.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -61,7 +63,8 @@ def refresh_recovery_report(spark: SparkSession, root: str, out_root: str) -> li
 
 def recovery_report_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run and publish the ten analyses under the shared folder; the manifest of outputs."""
-    out_root = f"{shared_folder(spark)}/recovery_report"
+    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    out_root = f"{shared_folder(spark)}/recovery_report-{digest}"
     manifest = refresh_recovery_report(spark, root, out_root)
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
