@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Precedence of line-feed rows for one (line, day), greatest first: the latest
@@ -31,22 +31,6 @@ FEED_RANK = ("reported_at", "total", "pct_2019", "feed", "agency_id")
 REPORT_RANK = ("received_at", "report_id")
 
 
-# Order in which the first version of a (line, day) is found: earliest report,
-# then the smaller total (NULL lowest).
-def feed_first_version() -> tuple[Column, ...]:
-    return (
-        F.col("reported_at").asc_nulls_last(),
-        F.col("total").asc_nulls_first(),
-        F.col("pct_2019").asc_nulls_first(),
-        F.col("feed").asc_nulls_first(),
-    )
-
-
-def feed_current_version() -> tuple[Column, ...]:
-    """``FEED_RANK`` as a window ordering, greatest first."""
-    return tuple(F.col(c).desc_nulls_last() for c in FEED_RANK)
-
-
 FEED_COLUMNS = ("line_id", "ride_date", "agency_id", "total", "pct_2019", "reported_at", "feed")
 
 
@@ -87,18 +71,18 @@ def feed_revisions(feed: DataFrame) -> DataFrame:
     first is the earliest report (ties: the smaller total, NULL lowest).
     """
     keys = ["line_id", "ride_date"]
-    # Exact copies collapse map-side in the distinct aggregate before any shuffle.
+    # Exact copies collapse map-side in the distinct aggregate; its shuffle is keyed
+    # by whole rows, so the distinct versions of a hot (line, day) spread over tasks.
     distinct = feed.select(*FEED_COLUMNS).where(F.col("ride_date").isNotNull()).distinct()
-    by_key = Window.partitionBy(*keys)
-    ranked = distinct.withColumns({
-        "versions": F.count(F.lit(1)).over(by_key),
-        "_current": F.row_number().over(by_key.orderBy(*feed_current_version())),
-        "_first": F.row_number().over(by_key.orderBy(*feed_first_version())),
-    }).where(F.col("versions") >= 2)
-    first, current = F.col("_first") == 1, F.col("_current") == 1
-    return ranked.groupBy(*keys).agg(
-        F.max("versions").alias("versions"),
-        F.max(F.when(first, F.col("total"))).alias("first_total"),
-        F.max(F.when(current, F.col("total"))).alias("current_total"),
-        F.max(F.when(first, F.col("reported_at"))).alias("first_reported_at"),
-        F.max(F.when(current, F.col("reported_at"))).alias("current_reported_at"))
+    # Both extremes are struct aggregates (NULL lowest, field by field), combined
+    # per task before the shuffle by key: no key is ever gathered whole.
+    first = F.min(F.struct(F.col("reported_at").isNull(), "reported_at", "total", "pct_2019", "feed"))
+    current = F.max(F.struct(*FEED_RANK))
+    counted = distinct.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("versions"), first.alias("_first"), current.alias("_current"))
+    return counted.where(F.col("versions") >= 2).select(
+        *keys, "versions",
+        F.col("_first.total").alias("first_total"),
+        F.col("_current.total").alias("current_total"),
+        F.col("_first.reported_at").alias("first_reported_at"),
+        F.col("_current.reported_at").alias("current_reported_at"))

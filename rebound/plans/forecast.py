@@ -42,7 +42,7 @@ def forecast_backtest(spark: SparkSession, root: str, years: tuple[int, ...] = (
 
     Reports the mean absolute percentage error of the damped forecast next to
     the plain seasonal-naive one (last year's same month), over fully observed
-    months, so the damping can be judged on the data itself.
+    months, so the damping can be assessed on the data itself.
     """
     monthly = mode_monthly_means(spark, root)
     out = None

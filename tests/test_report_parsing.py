@@ -32,7 +32,7 @@ def parse_date(text):
     return None
 
 
-def reference(raw):
+def parse_by_hand(raw):
     line = raw[1:] if raw.startswith("﻿") else raw
     line = line[:-1] if line.endswith("\r") else line
     if line.strip(" ") == "":
@@ -89,7 +89,7 @@ def check_lines(spark, raw_lines):
     df = spark.createDataFrame(rows, REPORT_LINES_SCHEMA)
     got = {r.report_id: r for r in classify_report_lines(df).collect()}
     for n, raw in enumerate(raw_lines):
-        kind, values = reference(raw)
+        kind, values = parse_by_hand(raw)
         row = got[n]
         assert row.line_kind == kind, raw
         if kind == "data":
