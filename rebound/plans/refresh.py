@@ -47,17 +47,17 @@ def refresh_recovery_report(spark: SparkSession, root: str, out_root: str) -> li
                                                T.StructField("n", T.LongType())]))
     staged = []
     check_df = wide_table_checks(spark, root)
-    staged.append((check_table, check_table._stage(check_df)[1]))
+    staged.append((check_table, check_table.stage(check_df)[1]))
     manifest = []
     for name, job in wide.ANALYSES.items():
         df = job(spark, root)
         table = VersionedTable(spark, f"{out_root}/{name}", df.schema)
-        attempt, parts = table._stage(df)
+        attempt, parts = table.stage(df)
         rows = spark.read.schema(df.schema).parquet(attempt).count()
         staged.append((table, parts))
         manifest.append((name, rows))
     for table, parts in staged:
-        table._commit(table.current_version() + 1, {"parts": parts})
+        table.commit(table.current_version() + 1, {"parts": parts})
     return manifest
 
 

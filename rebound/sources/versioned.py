@@ -14,26 +14,37 @@ others over by reference, so the cost of a merge follows the size of the
 update, not of the table. With Delta Lake or Iceberg available, ``MERGE INTO``
 on such a table does the same job.
 
-Paths are Hadoop paths (local, HDFS or object store), handled through the
-``FileSystem`` API of the running session.
+Paths are any the session can read and write (local, HDFS or object store).
+Commit files and partition listings are themselves read and written with Spark,
+so the table needs nothing beyond the DataFrame reader and writer.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMITS = "_commits"
 _WIDTH = 12
+_PART = "_part"
+_NULL_PART = "__null__"
 
 
 class VersionedTable:
-    """A table at ``root`` whose current content is its highest committed version."""
+    """A table at ``root`` whose current content is its highest committed version.
+
+    A commit is a one-line JSON manifest written by Spark to
+    ``_commits/<version>/``; it maps each partition value to the directory that
+    holds it. One writer per table is assumed (a stream checkpoint or a scheduled
+    job guarantees that); readers may come and go at any time.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
                  partition_col: str | None = None):
@@ -41,23 +52,34 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_col = partition_col
-        jvm = spark._jvm
-        self._jvm = jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._known: dict[int, dict] | None = None
 
     # -- commits -------------------------------------------------------------
 
-    def _commit_dir(self):
-        return self._path(f"{self.root}/{_COMMITS}")
+    def _manifests(self) -> dict[int, dict]:
+        """Every committed version and its manifest (one small line each)."""
+        if self._known is None:
+            try:
+                rows = (self.spark.read.text(f"{self.root}/{_COMMITS}/*")
+                        .select("value", F.col("_metadata.file_path").alias("file")).collect())
+            except AnalysisException:
+                rows = []
+            found: dict[int, tuple[str, str]] = {}
+            for value, file in rows:
+                m = re.search(rf"/{_COMMITS}/(\d+)/", file)
+                if m is None or not value.strip():
+                    continue
+                version = int(m.group(1))
+                # A version holds one manifest; should a retried write leave two, the
+                # first file in name order decides, so every reader agrees.
+                if version not in found or file < found[version][0]:
+                    found[version] = (file, value)
+            self._known = {v: json.loads(text) for v, (_, text) in found.items()}
+        return self._known
 
     def versions(self) -> list[int]:
         """Committed version numbers, ascending."""
-        d = self._commit_dir()
-        if not self._fs.exists(d):
-            return []
-        names = [s.getPath().getName() for s in self._fs.listStatus(d)]
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+        return sorted(self._manifests())
 
     def current_version(self) -> int:
         v = self.versions()
@@ -66,23 +88,18 @@ class VersionedTable:
     def _manifest(self, version: int) -> dict:
         if version == 0:
             return {"parts": {}}
-        stream = self._fs.open(self._path(f"{self.root}/{_COMMITS}/{version:0{_WIDTH}d}.json"))
-        try:
-            text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return json.loads(text)
-
-    def _commit(self, version: int, manifest: dict) -> bool:
-        """Create the commit file of ``version``; False if that version was committed already."""
-        path = self._path(f"{self.root}/{_COMMITS}/{version:0{_WIDTH}d}.json")
-        if self._fs.exists(path):
+        return self._manifests()[version]
+
+    def commit(self, version: int, manifest: dict) -> bool:
+        """Write the commit of ``version``; False if that version was committed already."""
+        self._known = None
+        known = self._manifests()
+        if version in known:
             return False
-        out = self._fs.create(path, False)
-        try:
-            out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
-        finally:
-            out.close()
+        text = json.dumps(manifest, sort_keys=True)
+        (self.spark.createDataFrame([(text,)], "value string").coalesce(1)
+         .write.mode("append").text(f"{self.root}/{_COMMITS}/{version:0{_WIDTH}d}"))
+        self._known = {**known, version: json.loads(text)}
         return True
 
     # -- reading -------------------------------------------------------------
@@ -113,30 +130,29 @@ class VersionedTable:
 
     # -- writing -------------------------------------------------------------
 
-    def _stage(self, df: DataFrame) -> tuple[str, dict[str, str]]:
-        """Write ``df`` to a fresh attempt directory; return it and its partition paths."""
+    def stage(self, df: DataFrame) -> tuple[str, dict[str, str]]:
+        """Write ``df`` to a fresh attempt directory; return it and its partition paths.
+
+        Nothing is visible to readers until a version naming these paths is committed.
+        """
         attempt = f"{self.root}/data/{uuid.uuid4().hex}"
         df = df.select(*self.schema.fieldNames())
         if self.partition_col is None:
             df.write.mode("errorifexists").parquet(attempt)
             return attempt, {"all": attempt}
         key = F.col(self.partition_col).cast("string")
-        staged = df.withColumn("_part", F.coalesce(key, F.lit("__null__")))
-        staged.write.mode("errorifexists").partitionBy("_part").parquet(attempt)
-        parts = {}
-        base = self._path(attempt)
-        if self._fs.exists(base):
-            for status in self._fs.listStatus(base):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith("_part="):
-                    parts[name[len("_part="):]] = f"{attempt}/{name}"
-        return attempt, parts
+        staged = df.withColumn(_PART, F.coalesce(key, F.lit(_NULL_PART)))
+        staged.write.mode("errorifexists").partitionBy(_PART).parquet(attempt)
+        # The partitions written are the directories holding the attempt's files.
+        files = self.spark.read.schema(self.schema).parquet(attempt).inputFiles()
+        values = {m.group(1) for m in (re.search(rf"/{_PART}=([^/]+)/", f) for f in files) if m}
+        return attempt, {v: f"{attempt}/{_PART}={v}" for v in values}
 
     def replace(self, df: DataFrame, version: int | None = None) -> int:
         """Make ``df`` the whole content of a new version; returns the version committed."""
         new_version = (self.current_version() + 1) if version is None else version
-        _, parts = self._stage(df)
-        self._commit(new_version, {"parts": parts})
+        _, parts = self.stage(df)
+        self.commit(new_version, {"parts": parts})
         return new_version
 
     def replace_partitions(self, df: DataFrame, version: int | None = None,
@@ -149,10 +165,10 @@ class VersionedTable:
         current = self.current_version()
         new_version = (current + 1) if version is None else version
         manifest = self._manifest(current)
-        _, parts = self._stage(df)
+        _, parts = self.stage(df)
         merged = {k: v for k, v in manifest["parts"].items() if k not in set(touched)}
         merged.update(parts)
-        self._commit(new_version, {"parts": merged})
+        self.commit(new_version, {"parts": merged})
         return new_version
 
     def partitions_from(self, first: str) -> list[str]:

@@ -44,13 +44,13 @@ def stream_table(spark: SparkSession, root: str, name: str, schema,
     The table may be a directory of parts (new files are picked up as they land)
     or a single file, which is read as a one-file stream.
     """
-    path = table_path(root, name)
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    path = table_path(root, name).rstrip("/")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+    folder, file_name = path.rsplit("/", 1)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rsplit("/", 1)[-1] == file_name:
+        # A single file: stream its folder, filtered to that file's name.
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
+    return reader.parquet(path)
