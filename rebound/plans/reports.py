@@ -114,6 +114,26 @@ def agency_kpis_from_reports(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.group_kpis(ratios, ["agency_id", "latest_date"], "mode")
 
 
+def report_resend_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per agency and day: how many uploaded files and data lines reported it, and whether values changed.
+
+    ``n_versions`` counts distinct sets of the twelve values; ``values_changed``
+    is true when re-sent lines disagree. Both distinct counts are planned as a
+    two-level aggregate, so the lines of a much re-sent day are reduced in many
+    tasks before they meet.
+    """
+    parsed = parsed_report_rows(_classified(spark, root))
+    audit = parsed.groupBy("agency_id", "ride_date").agg(
+        F.count_distinct("file_name").alias("n_files"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct(F.struct(*MEASURE_COLUMNS)).alias("n_versions"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"))
+    return audit.select("agency_id", "ride_date", "n_files", "n_lines", "n_versions",
+                        (F.col("n_versions") > 1).alias("values_changed"),
+                        "first_received_at", "last_received_at")
+
+
 def report_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Report-derived daily totals against the line-feed roll-up per agency, mode and day."""
     keys = ["agency_id", "mode", "dte"]
@@ -314,3 +334,9 @@ FROM rep FULL OUTER JOIN lin ON rep.agency_id = lin.agency_id AND rep.mode = lin
 
 
 REPORT_FEED_RECONCILIATION_SQL = _reconciliation_sql()
+
+REPORT_RESEND_AUDIT_SQL = f"""WITH {_PARSED_CTE}
+SELECT agency_id, ride_date, COUNT(DISTINCT file_name) AS n_files, COUNT(*) AS n_lines,
+  COUNT(DISTINCT ({_MEASURE_LIST})) AS n_versions, COUNT(DISTINCT ({_MEASURE_LIST})) > 1 AS values_changed,
+  MIN(received_at) AS first_received_at, MAX(received_at) AS last_received_at
+FROM parsed GROUP BY 1, 2"""
