@@ -28,8 +28,11 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
     """``df`` with ``rank_col`` = 1, 2, ... in ``order``, which should be a total order.
 
     Rows equal under ``order`` get distinct but arbitrary ranks, so end the order
-    with a key. Triggers one job that materializes the sorted rows.
+    with a key. Triggers one job that materializes the sorted rows under the
+    context's checkpoint folder (``spark.checkpoint.dir``).
     """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     numbered = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint()
     located = numbered.withColumns({
         "_part": F.shiftright(F.col("_row_id"), _POSITION_BITS),
