@@ -14,9 +14,18 @@ of four kinds:
 * ``invalid`` - anything else, kept byte for byte for review.
 
 Every line lands in exactly one kind. Parsing is per line with built-in
-expressions (split on commas outside double quotes, trim, pattern checks,
-``try_to_date``), so it runs inside whole-stage code generation and gives the
-same answer however a file is split across tasks or stream batches.
+expressions only (pattern matches, ``regexp_extract_all``, ``try_to_date``), so
+the whole parse compiles into one whole-stage code-generated function and gives
+the same answer however a file is split across tasks or stream batches.
+
+Fields are separated by the commas outside double quotes. Rather than split
+every line on that rule, the parser states each kind as a pattern over the whole
+line. Inside a data line the only quotes wrap a riders field, so one pattern with
+thirteen fields, spaces allowed around each, decides ``data``. The first field
+of a line is ``report_date`` exactly when the line has an even number of quotes
+(an odd count puts the line's first comma inside quotes) and the line starts with
+``report_date`` followed by spaces and a comma or the end. Every quantifier that
+meets spaces is possessive, so a failing line is rejected in linear time.
 """
 
 from __future__ import annotations
@@ -29,12 +38,18 @@ from rebound.functions.modes import MODE_COLUMNS, ratio_column, total_column
 HEADER_FIRST_FIELD = "report_date"
 DATA_FIELDS = 1 + 2 * len(MODE_COLUMNS)
 
-# Stand-in for a comma inside double quotes while a line is split into fields.
-_MASK = "\u0001"
-_US_DATE = r"^\d{2}/\d{2}/\d{4}$"
-_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_RIDERS = r'^(\d+|"\d+"|"\d{1,3}(,\d{3})+")?$'
-_PERCENT = r"^(\d+(\.\d+)?%)?$"
+# One field of each kind, as it stands between its commas once spaces are trimmed.
+_DATE_TEXT = r"\d{2}/\d{2}/\d{4}|\d{4}-\d{2}-\d{2}"
+_RIDERS_TEXT = r'\d++|"\d++"|"\d{1,3}(?:,\d{3})++"'
+_PERCENT_TEXT = r"\d++(?:\.\d++)?%"
+
+# A whole data line: a date, then a riders and a percent field per mode, either may be empty.
+DATA_LINE = ("^ *+(?:" + _DATE_TEXT + ") *+"
+             + "".join(f", *+(?:{_RIDERS_TEXT})? *+, *+(?:{_PERCENT_TEXT})? *+" for _ in MODE_COLUMNS)
+             + r"\z")
+_HEADER_START = "^ *+" + HEADER_FIRST_FIELD + r" *+(?:,|\z)"
+# One field of a line already known to be data: its text up to the next comma outside quotes.
+_DATA_FIELD = r'(?:^|,)([^,"]*+(?:"[^"]*+"[^,"]*+)?)'
 
 
 def _clean(raw: Column) -> Column:
@@ -42,58 +57,51 @@ def _clean(raw: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(raw, r"^\uFEFF", ""), r"\r\z", "")
 
 
-def split_fields(line: Column) -> Column:
-    """Split on commas outside double quotes, then trim spaces from each field.
+def _even_quotes(line: Column) -> Column:
+    return ((F.length(line) - F.length(F.translate(line, '"', ""))) % 2) == 0
 
-    A comma separates fields when an even number of quotes follows it. Cutting the
-    line at its quotes gives segments; a segment followed by an odd number of
-    quotes is inside a quoted field, so its commas are masked before the split and
-    restored after. Linear in the line length, with no regular-expression
-    lookahead.
-    """
-    segments = F.split(line, '"', -1)
-    last = F.size(segments) - 1
-    masked = F.transform(segments, lambda seg, i: F.when((last - i) % 2 == 1, F.translate(seg, ",", _MASK))
-                         .otherwise(seg))
-    fields = F.split(F.array_join(masked, '"'), ",", -1)
-    return F.transform(fields, lambda f: F.trim(F.translate(f, _MASK, ",")))
+
+def data_fields(line: Column) -> Column:
+    """The thirteen fields of a data line in order, spaces around them kept."""
+    return F.regexp_extract_all(line, F.lit(_DATA_FIELD), 1)
 
 
 def _report_date(field: Column) -> Column:
-    return (F.when(field.rlike(_US_DATE), F.try_to_date(field, "MM/dd/yyyy"))
-            .when(field.rlike(_ISO_DATE), F.try_to_date(field, "yyyy-MM-dd")))
+    return (F.when(F.contains(field, F.lit("/")), F.try_to_date(field, "MM/dd/yyyy"))
+            .otherwise(F.try_to_date(field, "yyyy-MM-dd")))
 
 
 def _riders(field: Column) -> Column:
-    return F.when(field != "", F.regexp_replace(field, r'[",]', "").try_cast("long"))
+    return F.when(field != "", F.translate(field, '",', "").try_cast("long"))
 
 
 def _ratio(field: Column) -> Column:
     """A percent such as ``52.44%`` as the fraction 0.5244, exactly."""
-    number = F.regexp_replace(field, "%", "").try_cast("decimal(24,6)")
+    number = F.translate(field, "%", "").try_cast("decimal(24,6)")
     return F.when(field != "", (number / F.lit(100)).cast("decimal(18,6)"))
 
 
 def classify_report_lines(report_lines: DataFrame) -> DataFrame:
     """Every report line with ``line_kind`` and, for data lines, its typed values."""
     cleaned = _clean(F.col("raw_line"))
-    step = report_lines.withColumns({"_text": F.trim(cleaned), "_fields": split_fields(cleaned)})
-    f = [F.get(F.col("_fields"), i) for i in range(DATA_FIELDS)]
-    ride_date = _report_date(f[0])
-    shape_ok = F.size("_fields") == DATA_FIELDS
-    for i in range(1, DATA_FIELDS, 2):
-        shape_ok = shape_ok & f[i].rlike(_RIDERS) & f[i + 1].rlike(_PERCENT)
-    kind = (F.when(F.col("_text") == "", F.lit("blank"))
-            .when(f[0] == HEADER_FIRST_FIELD, F.lit("header"))
-            .when(shape_ok & ride_date.isNotNull(), F.lit("data"))
-            .otherwise(F.lit("invalid")))
-    values = {"ride_date": ride_date}
+    shaped = report_lines.withColumn("_line", cleaned).withColumn(
+        "_shape", F.when(F.trim(F.col("_line")) == "", F.lit("blank"))
+        .when(F.col("_line").rlike(_HEADER_START) & _even_quotes(F.col("_line")), F.lit("header"))
+        .when(F.col("_line").rlike(DATA_LINE), F.lit("data"))
+        .otherwise(F.lit("invalid")))
+    fields = shaped.withColumn(
+        "_fields", F.when(F.col("_shape") == "data", data_fields(F.col("_line"))))
+    f = [F.trim(F.get(F.col("_fields"), i)) for i in range(DATA_FIELDS)]
+    dated = fields.withColumn("_date", _report_date(f[0]))
+    kind = (F.when((F.col("_shape") == "data") & F.col("_date").isNull(), F.lit("invalid"))
+            .otherwise(F.col("_shape")))
+    values = {"ride_date": F.col("_date")}
     for n, (prefix, _) in enumerate(MODE_COLUMNS):
         values[total_column(prefix)] = _riders(f[1 + 2 * n])
         values[ratio_column(prefix)] = _ratio(f[2 + 2 * n])
-    return step.withColumn("line_kind", kind).withColumns(
+    return dated.withColumn("line_kind", kind).withColumns(
         {name: F.when(F.col("line_kind") == "data", expr) for name, expr in values.items()}
-    ).drop("_text", "_fields")
+    ).drop("_line", "_shape", "_fields", "_date")
 
 
 MEASURE_COLUMNS = tuple(c for prefix, _ in MODE_COLUMNS for c in (total_column(prefix), ratio_column(prefix)))

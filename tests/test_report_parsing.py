@@ -71,6 +71,12 @@ MADE_UP = [
     "03/16/2023,1,1.%,2,2%,3,3%,4,4%,5,5%,6,6%",
     "   ", "\r", "", "﻿", "\x00\x00\x00", "end of file",
     '"03/16/2023,1,1%,2,2%,3,3%,4,4%,5,5%,6,6%',
+    "03/16/2023,1,1%,2,2%,3,3%,4,4%,5,5%,6,6%\r\r",
+    '03/16/2023,"1\x01234",1%,2,2%,3,3%,4,4%,5,5%,6,6%',
+    'report_date,"x', 'report_date"x,y"', ' report_date ', 'report_date , a', '"report_date",a',
+    "2021-01-01" + "," + " " * 5000 + "," * 11 + "x",
+    "2021-01-01" + ", " * 12 + " " * 5000,
+    "2024-02-29,12,1%,,,,,,,,,,",
 ]
 
 
