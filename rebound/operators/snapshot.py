@@ -40,6 +40,20 @@ def latest_rows_per_group(df: DataFrame, group_keys: Sequence[str], date_col: st
     return df.join(latest, on, "inner").select(df["*"], latest["latest_date"])
 
 
+def latest_row_per_group(df: DataFrame, group_keys: Sequence[str], date_col: str) -> DataFrame:
+    """For a table with one row per (group, date): each group's row on its greatest date.
+
+    Same columns as ``latest_rows_per_group``. With a single row per (group, date)
+    the latest row is the greatest struct led by the date, so one grouped ``max``
+    finds it; it is combined map-side and ``df`` is computed once, with no join back.
+    """
+    rest = [c for c in df.columns if c not in group_keys and c != date_col]
+    best = F.max(F.struct(date_col, *rest)).alias("_latest")
+    picked = df.where(F.col(date_col).isNotNull()).groupBy(*group_keys).agg(best)
+    return picked.select(*group_keys, "_latest.*").select(
+        *df.columns, F.col(date_col).alias("latest_date"))
+
+
 def percent_2dp(ratio: Column) -> Column:
     """``100 * ratio`` rounded to two places, half away from zero."""
     return round_quotient(to_micros(ratio), F.lit(MICROS // 100), 2)

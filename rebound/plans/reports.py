@@ -109,7 +109,7 @@ def agency_indexed_recovery(spark: SparkSession, root: str) -> DataFrame:
 
 def agency_kpis_from_reports(spark: SparkSession, root: str) -> DataFrame:
     """Per agency on its latest reported date: mean, highest and lowest mode recovery."""
-    latest = snapshot.latest_rows_per_group(build_agency_daily_wide(spark, root), ["agency_id"], "ride_date")
+    latest = snapshot.latest_row_per_group(build_agency_daily_wide(spark, root), ["agency_id"], "ride_date")
     ratios = reshape.unpivot_ratios(latest, ids=["agency_id", "latest_date"])
     return snapshot.group_kpis(ratios, ["agency_id", "latest_date"], "mode")
 
