@@ -149,7 +149,9 @@ def report_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # The same results stated in SQL over a view named report_lines (and the line
 # feed views for reconciliation). Fields are split at commas followed by an even
-# number of double quotes, by masking the other commas.
+# number of double quotes, by masking the other commas: the field rule as the
+# format states it, not the whole-line patterns the Spark parser uses, so the two
+# check each other.
 # --------------------------------------------------------------------------
 
 def _field(i: int) -> str:
