@@ -134,6 +134,30 @@ def report_resend_audit(spark: SparkSession, root: str) -> DataFrame:
                         "first_received_at", "last_received_at")
 
 
+def report_file_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per uploaded file: how its lines were classified, the days it covers and when it arrived.
+
+    Counts the file's lines of each kind (blank, header, data, invalid), the
+    distinct days its data lines report, their first and last day, and the first
+    and last receipt time, so a review can find files that are mostly junk or
+    cover unexpected days. One grouped aggregate over the classified lines; the
+    distinct day count is planned as a two-level aggregate, so a very large file
+    is reduced in many tasks before its lines meet.
+    """
+    classified = _classified(spark, root)
+    kind = F.col("line_kind")
+    data_day = F.when(kind == "data", F.col("ride_date"))
+    out = classified.groupBy("agency_id", "file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        *[F.count_if(kind == k).alias(f"{k}_lines") for k in ("blank", "header", "data", "invalid")],
+        F.count_distinct(data_day).alias("data_days"),
+        F.min(data_day).alias("first_ride_date"),
+        F.max(data_day).alias("last_ride_date"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"))
+    return out
+
+
 def report_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Report-derived daily totals against the line-feed roll-up per agency, mode and day."""
     keys = ["agency_id", "mode", "dte"]
@@ -222,6 +246,18 @@ SELECT report_id, agency_id, file_name, line_no, received_at, raw_line FROM clas
 
 AGENCY_DAILY_WIDE_SQL = f"WITH {_WIDE_CTE}\nSELECT * FROM wide"
 
+REPORT_FILE_SUMMARY_SQL = f"""WITH {_CLASSIFIED_CTE}
+SELECT agency_id, file_name, COUNT(*) AS n_lines,
+  COUNT(*) FILTER (WHERE kind = 'blank') AS blank_lines,
+  COUNT(*) FILTER (WHERE kind = 'header') AS header_lines,
+  COUNT(*) FILTER (WHERE kind = 'data') AS data_lines,
+  COUNT(*) FILTER (WHERE kind = 'invalid') AS invalid_lines,
+  COUNT(DISTINCT CASE WHEN kind = 'data' THEN ride_date END) AS data_days,
+  MIN(CASE WHEN kind = 'data' THEN ride_date END) AS first_ride_date,
+  MAX(CASE WHEN kind = 'data' THEN ride_date END) AS last_ride_date,
+  MIN(received_at) AS first_received_at, MAX(received_at) AS last_received_at
+FROM classified GROUP BY agency_id, file_name"""
+
 
 def _agency_unpivot_sql(with_ratio: bool) -> str:
     parts = []
