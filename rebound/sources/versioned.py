@@ -141,7 +141,9 @@ class VersionedTable:
             df.write.mode("errorifexists").parquet(attempt)
             return attempt, {"all": attempt}
         key = F.col(self.partition_col).cast("string")
-        staged = df.withColumn(_PART, F.coalesce(key, F.lit(_NULL_PART)))
+        # Rebalanced by partition value before the write, so adaptive execution packs
+        # each partition into few files (not one per task) and splits a skewed one.
+        staged = df.withColumn(_PART, F.coalesce(key, F.lit(_NULL_PART))).hint("rebalance", _PART)
         staged.write.mode("errorifexists").partitionBy(_PART).parquet(attempt)
         # The partitions written are the directories holding the attempt's files.
         files = self.spark.read.schema(self.schema).parquet(attempt).inputFiles()

@@ -7,9 +7,12 @@ the monthly series of the months the batch touched and (4) revises the anomaly
 flags that the batch's days reach. No watermark is set: a row is never dropped for
 arriving late; a late row just rewrites the month it belongs to.
 
-Every table is a ``VersionedTable`` partitioned by month under one state folder,
-next to the stream checkpoint; the commit of version ``batch_id + 1`` is the last
-step of a batch, so a restart after a failure redoes exactly the uncommitted
+Every table is a ``VersionedTable`` under one state folder, next to the stream
+checkpoint, partitioned by month and line bucket (``2023-03-01_b07``): a batch
+rewrites only the (month, bucket) partitions its lines and days fall in, so late
+rows of a few lines do not rewrite whole months. Partition values sort by month
+first, so a range of months is still a range of partition values. The commit of
+version ``batch_id + 1`` is the last step of a batch, so a restart after a failure redoes exactly the uncommitted
 batch and never doubles a row.
 
 Anomaly revision is exact and bounded: a day changes the frames of at most three
@@ -23,7 +26,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,18 +37,22 @@ from rebound.sources.tables import LINE_FEED_SCHEMA, read_lines
 from rebound.sources.versioned import VersionedTable
 from rebound.streaming.merge import merge_latest, stream_table, touched_months
 
+# Line buckets within each month partition of the state tables.
+LINE_BUCKETS = 64
+PART = T.StructField("part", T.StringType())
+
 LATEST_SCHEMA = T.StructType(
-    [LINE_FEED_SCHEMA[c] for c in upsert.FEED_COLUMNS] + [T.StructField("ride_month", T.DateType())])
+    [LINE_FEED_SCHEMA[c] for c in upsert.FEED_COLUMNS] + [T.StructField("ride_month", T.DateType()), PART])
 QUARANTINE_SCHEMA = T.StructType(list(LINE_FEED_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
 MONTHLY_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("month", T.DateType()),
-    T.StructField("riders", T.LongType()), T.StructField("avg_pct_of_2019", T.DoubleType()),
+    T.StructField("riders", T.LongType()), T.StructField("avg_pct_of_2019", T.DoubleType()), PART,
 ])
 ANOMALY_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("dte", T.DateType()),
     T.StructField("total", T.LongType()), T.StructField("ma7", T.DoubleType()),
     T.StructField("delta", T.DoubleType()), T.StructField("pct_delta", T.DoubleType()),
-    T.StructField("is_anomaly", T.BooleanType()), T.StructField("month", T.DateType()),
+    T.StructField("is_anomaly", T.BooleanType()), T.StructField("month", T.DateType()), PART,
 ])
 
 # Rows on each side of a row that its anomaly frame spans, and rows a revision needs.
@@ -53,6 +60,16 @@ FRAME_RADIUS = anomalies.DEFAULT_RADIUS
 CONTEXT_ROWS = 2 * FRAME_RADIUS
 
 
+def state_part(month: Column, line_id: Column) -> Column:
+    """Partition value of a state row: its ISO month, then its line's bucket."""
+    bucket = F.pmod(F.xxhash64(line_id), F.lit(LINE_BUCKETS)).cast("string")
+    return F.concat(month.cast("string"), F.lit("_b"), F.lpad(bucket, 2, "0"))
+
+
+def _bucket(part: str) -> str:
+    return part.rsplit("_", 1)[-1]
+
+
 class LineFeedStream:
     """State tables of the line feed under ``state_root``; see the module docstring."""
 
@@ -62,10 +79,10 @@ class LineFeedStream:
         self.root = root
         self.state_root = state_root.rstrip("/")
         self.lines = read_lines(spark, root)
-        self.latest = VersionedTable(spark, f"{self.state_root}/latest", LATEST_SCHEMA, "ride_month")
+        self.latest = VersionedTable(spark, f"{self.state_root}/latest", LATEST_SCHEMA, "part")
         self.quarantine = VersionedTable(spark, f"{self.state_root}/quarantine", QUARANTINE_SCHEMA, "batch_id")
-        self.monthly = VersionedTable(spark, f"{self.state_root}/monthly", MONTHLY_SCHEMA, "month") if monthly else None
-        self.anomalies = (VersionedTable(spark, f"{self.state_root}/anomalies", ANOMALY_SCHEMA, "month")
+        self.monthly = VersionedTable(spark, f"{self.state_root}/monthly", MONTHLY_SCHEMA, "part") if monthly else None
+        self.anomalies = (VersionedTable(spark, f"{self.state_root}/anomalies", ANOMALY_SCHEMA, "part")
                           if anomaly_flags else None)
         self.lookback_days = lookback_days
 
@@ -80,7 +97,8 @@ class LineFeedStream:
             undated = batch.where(F.col("ride_date").isNull()).withColumn("batch_id", F.lit(batch_id).cast("long"))
             self.quarantine.replace_partitions(undated, version, touched=[str(batch_id)])
             dated = batch.where(F.col("ride_date").isNotNull()).select(*upsert.FEED_COLUMNS).withColumn(
-                "ride_month", month_start(F.col("ride_date")))
+                "ride_month", month_start(F.col("ride_date"))).withColumn(
+                "part", state_part(F.col("ride_month"), F.col("line_id")))
             if self.monthly is not None:
                 self._update_monthly(dated, version)
             if self.anomalies is not None:
@@ -90,16 +108,17 @@ class LineFeedStream:
         finally:
             batch.unpersist()
 
-    def _latest_after(self, dated: DataFrame, months: list[str]) -> DataFrame:
-        """Current rows of ``months`` as they will be once ``dated`` is merged."""
-        current = self.latest.read_partitions(months)
+    def _latest_after(self, dated: DataFrame, parts: list[str]) -> DataFrame:
+        """Current rows of partitions ``parts`` as they will be once ``dated`` is merged."""
+        current = self.latest.read_partitions(parts)
         return upsert.latest_per_key(current.unionByName(dated), ["line_id", "ride_date"], upsert.FEED_RANK)
 
     def _update_monthly(self, dated: DataFrame, version: int) -> None:
-        months = touched_months(dated, "ride_month")
-        series = clean_line_series(self._latest_after(dated, months), self.lines)
-        rebuilt = periods.monthly_series(series, ["line_id"]).select(*MONTHLY_SCHEMA.fieldNames())
-        self.monthly.replace_partitions(rebuilt, version, touched=months)
+        parts = touched_months(dated, "part")
+        series = clean_line_series(self._latest_after(dated, parts), self.lines)
+        rebuilt = periods.monthly_series(series, ["line_id"]).withColumn(
+            "part", state_part(F.col("month"), F.col("line_id"))).select(*MONTHLY_SCHEMA.fieldNames())
+        self.monthly.replace_partitions(rebuilt, version, touched=parts)
 
     def _update_anomalies(self, dated: DataFrame, version: int) -> None:
         firsts = dated.groupBy("line_id").agg(F.min("ride_date").alias("_lo"))
@@ -108,8 +127,11 @@ class LineFeedStream:
             self.anomalies.replace_partitions(self.spark.createDataFrame([], ANOMALY_SCHEMA), version)
             return
         since = (first_day - _dt.timedelta(days=self.lookback_days)).replace(day=1)
-        recent_months = self.latest.partitions_from(since.isoformat())
-        recent_months = sorted(set(recent_months) | set(touched_months(dated, "ride_month")))
+        touched = touched_months(dated, "part")
+        # Every line of the batch lies in one of the batch's buckets.
+        buckets = {_bucket(p) for p in touched}
+        recent_months = [p for p in self.latest.partitions_from(since.isoformat()) if _bucket(p) in buckets]
+        recent_months = sorted(set(recent_months) | set(touched))
         recent = clean_line_series(self._latest_after(dated, recent_months), self.lines).join(firsts, "line_id")
         recent = recent.where(F.col("dte") >= F.date_sub(F.col("_lo"), self.lookback_days))
         enough = (recent.where(F.col("dte") < F.col("_lo")).groupBy("line_id")
@@ -119,7 +141,8 @@ class LineFeedStream:
         context = recent.join(enough, "line_id", "left_semi").drop("_lo")
         if short.limit(1).count() > 0:
             # New or gappy lines: recompute them over their whole history.
-            months = sorted(set(self.latest.partitions_from("")) | set(recent_months))
+            months = sorted({p for p in self.latest.partitions_from("") if _bucket(p) in buckets}
+                            | set(recent_months))
             whole = clean_line_series(self._latest_after(dated, months), self.lines).join(short, "line_id")
             context = context.unionByName(whole.select(*context.columns))
         flags = anomalies.flag_anomalies(context, ["line_id"]).join(firsts, "line_id")
@@ -132,12 +155,13 @@ class LineFeedStream:
         emitted = (ranked.withColumn("_first_new", first_new)
                    .join(short.select("line_id", F.lit(True).alias("_whole")), "line_id", "left")
                    .where(F.col("_whole").isNotNull() | (F.col("_pos") >= F.col("_first_new") - FRAME_RADIUS)))
-        emitted = emitted.withColumn("month", month_start(F.col("dte")))
+        emitted = emitted.withColumn("month", month_start(F.col("dte"))).withColumn(
+            "part", state_part(F.col("month"), F.col("line_id")))
         starts = (firsts.join(emitted.groupBy("line_id").agg(F.min("dte").alias("_emit")), "line_id", "left")
                   .select("line_id", F.least(F.coalesce("_emit", "_lo"), F.col("_lo")).alias("_start")))
         first_start = starts.agg(F.min("_start")).collect()[0][0]
-        months = sorted(set(self.anomalies.partitions_from(first_start.replace(day=1).isoformat()))
-                        | set(touched_months(emitted, "month")))
+        months = sorted({p for p in self.anomalies.partitions_from(first_start.replace(day=1).isoformat())
+                         if _bucket(p) in buckets} | set(touched_months(emitted, "part")))
         kept = (self.anomalies.read_partitions(months).join(starts, "line_id", "left")
                 .where(F.col("_start").isNull() | (F.col("dte") < F.col("_start"))))
         new_rows = kept.select(*ANOMALY_SCHEMA.fieldNames()).unionByName(
