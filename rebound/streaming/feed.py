@@ -35,7 +35,7 @@ from rebound.operators import anomalies, periods, upsert
 from rebound.plans.lines import clean_line_series
 from rebound.sources.tables import LINE_FEED_SCHEMA, read_lines
 from rebound.sources.versioned import VersionedTable
-from rebound.streaming.merge import merge_latest, stream_table, touched_months
+from rebound.streaming.merge import merge_latest, stream_table, touched_partitions
 
 # Line buckets within each month partition of the state tables.
 LINE_BUCKETS = 64
@@ -114,7 +114,7 @@ class LineFeedStream:
         return upsert.latest_per_key(current.unionByName(dated), ["line_id", "ride_date"], upsert.FEED_RANK)
 
     def _update_monthly(self, dated: DataFrame, version: int) -> None:
-        parts = touched_months(dated, "part")
+        parts = touched_partitions(dated, "part")
         series = clean_line_series(self._latest_after(dated, parts), self.lines)
         rebuilt = periods.monthly_series(series, ["line_id"]).withColumn(
             "part", state_part(F.col("month"), F.col("line_id"))).select(*MONTHLY_SCHEMA.fieldNames())
@@ -127,7 +127,7 @@ class LineFeedStream:
             self.anomalies.replace_partitions(self.spark.createDataFrame([], ANOMALY_SCHEMA), version)
             return
         since = (first_day - _dt.timedelta(days=self.lookback_days)).replace(day=1)
-        touched = touched_months(dated, "part")
+        touched = touched_partitions(dated, "part")
         # Every line of the batch lies in one of the batch's buckets.
         buckets = {_bucket(p) for p in touched}
         recent_months = [p for p in self.latest.partitions_from(since.isoformat()) if _bucket(p) in buckets]
@@ -161,7 +161,7 @@ class LineFeedStream:
                   .select("line_id", F.least(F.coalesce("_emit", "_lo"), F.col("_lo")).alias("_start")))
         first_start = starts.agg(F.min("_start")).collect()[0][0]
         months = sorted({p for p in self.anomalies.partitions_from(first_start.replace(day=1).isoformat())
-                         if _bucket(p) in buckets} | set(touched_months(emitted, "part")))
+                         if _bucket(p) in buckets} | set(touched_partitions(emitted, "part")))
         kept = (self.anomalies.read_partitions(months).join(starts, "line_id", "left")
                 .where(F.col("_start").isNull() | (F.col("dte") < F.col("_start"))))
         new_rows = kept.select(*ANOMALY_SCHEMA.fieldNames()).unionByName(

@@ -1,9 +1,9 @@
 """Merging micro-batches into keyed tables, exactly once.
 
-Each micro-batch is merged with ``foreachBatch``: the months the batch touches are
+Each micro-batch is merged with ``foreachBatch``: the partitions the batch touches are
 read from the current version of the target table, unioned with the batch, cut
 back to one row per key by the same precedence the batch jobs use, and written
-as those months' new partitions. The commit of version ``batch_id + 1`` makes the
+as those partitions' new versions. The commit of version ``batch_id + 1`` makes the
 result visible; a batch replayed after a restart finds its version committed and
 does nothing, and a batch that failed before its commit is simply redone. Since
 the precedence is a total order, merging in any order and batching gives the
@@ -22,19 +22,19 @@ from rebound.sources.tables import table_path
 from rebound.sources.versioned import VersionedTable
 
 
-def touched_months(rows: DataFrame, month_col: str) -> list[str]:
-    """Distinct month partitions in a batch (at most one per calendar month, so small)."""
-    return [r[0] for r in rows.select(F.col(month_col).cast("string")).distinct().collect() if r[0] is not None]
+def touched_partitions(rows: DataFrame, part_col: str) -> list[str]:
+    """Distinct partition values in a batch (bounded by months times line buckets, so small)."""
+    return [r[0] for r in rows.select(F.col(part_col).cast("string")).distinct().collect() if r[0] is not None]
 
 
 def merge_latest(table: VersionedTable, updates: DataFrame, keys: Sequence[str],
                  rank: Sequence[str], version: int) -> list[str]:
-    """Upsert ``updates`` into ``table`` (partitioned by month); returns the months rewritten."""
-    months = touched_months(updates, table.partition_col)
-    current = table.read_partitions(months)
+    """Upsert ``updates`` into ``table``; returns the partitions rewritten."""
+    parts = touched_partitions(updates, table.partition_col)
+    current = table.read_partitions(parts)
     merged = latest_per_key(current.unionByName(updates.select(*table.schema.fieldNames())), keys, rank)
     table.replace_partitions(merged, version)
-    return months
+    return parts
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema,
