@@ -35,7 +35,8 @@ from rebound.operators import anomalies, periods, upsert
 from rebound.plans.lines import clean_line_series
 from rebound.sources.tables import LINE_FEED_SCHEMA, read_lines
 from rebound.sources.versioned import VersionedTable
-from rebound.streaming.merge import merge_latest, stream_table, touched_partitions
+from rebound.streaming.merge import (merge_latest, month_bucket_part, part_bucket, stream_table,
+                                     touched_partitions)
 
 # Line buckets within each month partition of the state tables.
 LINE_BUCKETS = 64
@@ -62,12 +63,7 @@ CONTEXT_ROWS = 2 * FRAME_RADIUS
 
 def state_part(month: Column, line_id: Column) -> Column:
     """Partition value of a state row: its ISO month, then its line's bucket."""
-    bucket = F.pmod(F.xxhash64(line_id), F.lit(LINE_BUCKETS)).cast("string")
-    return F.concat(month.cast("string"), F.lit("_b"), F.lpad(bucket, 2, "0"))
-
-
-def _bucket(part: str) -> str:
-    return part.rsplit("_", 1)[-1]
+    return month_bucket_part(month, line_id, LINE_BUCKETS)
 
 
 class LineFeedStream:
@@ -129,8 +125,8 @@ class LineFeedStream:
         since = (first_day - _dt.timedelta(days=self.lookback_days)).replace(day=1)
         touched = touched_partitions(dated, "part")
         # Every line of the batch lies in one of the batch's buckets.
-        buckets = {_bucket(p) for p in touched}
-        recent_months = [p for p in self.latest.partitions_from(since.isoformat()) if _bucket(p) in buckets]
+        buckets = {part_bucket(p) for p in touched}
+        recent_months = [p for p in self.latest.partitions_from(since.isoformat()) if part_bucket(p) in buckets]
         recent_months = sorted(set(recent_months) | set(touched))
         recent = clean_line_series(self._latest_after(dated, recent_months), self.lines).join(firsts, "line_id")
         recent = recent.where(F.col("dte") >= F.date_sub(F.col("_lo"), self.lookback_days))
@@ -141,7 +137,7 @@ class LineFeedStream:
         context = recent.join(enough, "line_id", "left_semi").drop("_lo")
         if short.limit(1).count() > 0:
             # New or gappy lines: recompute them over their whole history.
-            months = sorted({p for p in self.latest.partitions_from("") if _bucket(p) in buckets}
+            months = sorted({p for p in self.latest.partitions_from("") if part_bucket(p) in buckets}
                             | set(recent_months))
             whole = clean_line_series(self._latest_after(dated, months), self.lines).join(short, "line_id")
             context = context.unionByName(whole.select(*context.columns))
@@ -161,7 +157,7 @@ class LineFeedStream:
                   .select("line_id", F.least(F.coalesce("_emit", "_lo"), F.col("_lo")).alias("_start")))
         first_start = starts.agg(F.min("_start")).collect()[0][0]
         months = sorted({p for p in self.anomalies.partitions_from(first_start.replace(day=1).isoformat())
-                         if _bucket(p) in buckets} | set(touched_partitions(emitted, "part")))
+                         if part_bucket(p) in buckets} | set(touched_partitions(emitted, "part")))
         kept = (self.anomalies.read_partitions(months).join(starts, "line_id", "left")
                 .where(F.col("_start").isNull() | (F.col("dte") < F.col("_start"))))
         new_rows = kept.select(*ANOMALY_SCHEMA.fieldNames()).unionByName(

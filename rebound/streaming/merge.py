@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebound.operators.upsert import latest_per_key
@@ -22,6 +22,20 @@ from rebound.sources.tables import table_path
 from rebound.sources.versioned import VersionedTable
 
 
+def month_bucket_part(month: Column, key: Column, buckets: int) -> Column:
+    """Partition value of a state row: its ISO month, then its key's bucket (``2023-03-01_b07``).
+
+    Values sort by month first, so a range of months is a range of partition values.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
+    return F.concat(month.cast("string"), F.lit("_b"), F.lpad(bucket, 2, "0"))
+
+
+def part_bucket(part: str) -> str:
+    """The bucket of a partition value made by ``month_bucket_part``."""
+    return part.rsplit("_", 1)[-1]
+
+
 def touched_partitions(rows: DataFrame, part_col: str) -> list[str]:
     """Distinct partition values in a batch (bounded by months times line buckets, so small)."""
     return [r[0] for r in rows.select(F.col(part_col).cast("string")).distinct().collect() if r[0] is not None]

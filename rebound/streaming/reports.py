@@ -6,7 +6,8 @@ Invalid lines go to the quarantine table; valid rows are merged into the wide
 table keyed by (agency, day), where a row replaces the current one only when it
 was received later (then by report id), so a re-sent file wins only for the
 days it covers. Tables, checkpoint and commit rules are as in
-``rebound.streaming.feed``.
+``rebound.streaming.feed``; the wide table is partitioned by month and agency
+bucket, so a batch rewrites only the (month, bucket) partitions it touches.
 """
 
 from __future__ import annotations
@@ -21,13 +22,16 @@ from rebound.sources.reports import (MEASURE_COLUMNS, classify_report_lines, par
                                      quarantined_report_lines)
 from rebound.sources.tables import REPORT_LINES_SCHEMA, WIDE_DAILY_SCHEMA
 from rebound.sources.versioned import VersionedTable
-from rebound.streaming.merge import merge_latest, stream_table
+from rebound.streaming.merge import merge_latest, month_bucket_part, stream_table
+
+# Agency buckets within each month partition of the wide table.
+AGENCY_BUCKETS = 16
 
 WIDE_STATE_SCHEMA = T.StructType(
     [T.StructField("agency_id", T.LongType()), T.StructField("ride_date", T.DateType())]
     + [WIDE_DAILY_SCHEMA[c] for c in MEASURE_COLUMNS]
     + [T.StructField("received_at", T.TimestampType()), T.StructField("report_id", T.LongType()),
-       T.StructField("ride_month", T.DateType())])
+       T.StructField("ride_month", T.DateType()), T.StructField("part", T.StringType())])
 QUARANTINE_SCHEMA = T.StructType(list(REPORT_LINES_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
 
 
@@ -38,7 +42,7 @@ class ReportStream:
         self.spark = spark
         self.root = root
         self.state_root = state_root.rstrip("/")
-        self.wide = VersionedTable(spark, f"{self.state_root}/agency_daily_wide", WIDE_STATE_SCHEMA, "ride_month")
+        self.wide = VersionedTable(spark, f"{self.state_root}/agency_daily_wide", WIDE_STATE_SCHEMA, "part")
         self.quarantine = VersionedTable(spark, f"{self.state_root}/quarantine", QUARANTINE_SCHEMA, "batch_id")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -51,7 +55,8 @@ class ReportStream:
             self.quarantine.replace_partitions(bad, version, touched=[str(batch_id)])
             rows = (parsed_report_rows(classified)
                     .select("agency_id", "ride_date", *MEASURE_COLUMNS, "received_at", "report_id")
-                    .withColumn("ride_month", month_start(F.col("ride_date"))))
+                    .withColumn("ride_month", month_start(F.col("ride_date")))
+                    .withColumn("part", month_bucket_part(F.col("ride_month"), F.col("agency_id"), AGENCY_BUCKETS)))
             merge_latest(self.wide, rows, ["agency_id", "ride_date"], upsert.REPORT_RANK, version)
         finally:
             classified.unpersist()
