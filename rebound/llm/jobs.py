@@ -9,9 +9,18 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rebound.llm import html_text, packing, simhash, token_files, warc
+from rebound.llm import (
+    decontamination,
+    html_text,
+    packing,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    token_files,
+    toxicity,
+    warc,
+)
 from rebound.llm.shared import read
 from rebound.sources.versioned import shared_folder
 
@@ -49,3 +58,23 @@ def token_id_files(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_main_text(read(spark, root, "pages"))
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts and verdict of every document by voting rules."""
+    return quality_rules.judge_documents(read(spark, root, "documents"))
+
+
+def leaked_items(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark items found in each document."""
+    return decontamination.find_leaks(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document."""
+    return toxicity.score_documents(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document by the classifier."""
+    return quality_classifier.score_documents(read(spark, root, "documents"), read(spark, root, "labels"))

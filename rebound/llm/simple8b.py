@@ -19,57 +19,52 @@ ESCAPE = 0
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pack unsigned integers; returns the 64-bit words and the first word of each block."""
-    values = np.asarray(values, np.uint64)
     if not len(values):
         return np.zeros(0, "<u8"), np.zeros(0, np.int64)
     blocks = -(-len(values) // BLOCK)
-    padded = np.zeros((blocks, BLOCK), np.uint64)
-    padded.ravel()[:len(values)] = values
-    selectors = _selectors(padded)
+    padded = np.zeros(blocks * BLOCK + 1, np.uint64)  # the last one stays zero, for places after a block's end
+    padded[:len(values)] = values
+    selectors = _selectors(padded[:-1].reshape(blocks, BLOCK)).ravel()
 
-    # Every block takes its next word in the same step, until all blocks are done.
-    at, live, out, owner = np.zeros(blocks, np.int64), np.arange(blocks), [], []
-    while len(live):
-        position = at[live]
-        selector = selectors[live, position]
-        words = selector.astype(np.uint64) << np.uint64(60)
-        for s in np.unique(selector):
-            if s > 1:
-                rows = np.flatnonzero(selector == s)
-                source = live[rows, None], np.minimum(position[rows, None] + np.arange(COUNTS[s]), BLOCK - 1)
-                inside = position[rows, None] + np.arange(COUNTS[s]) < BLOCK
-                shifts = (np.arange(COUNTS[s]) * WIDTHS[s]).astype(np.uint64)
-                words[rows] |= np.bitwise_or.reduce(np.where(inside, padded[source], np.uint64(0)) << shifts, axis=1)
-        out.append(words)
-        owner.append(live)
-        if (escaped := selector == ESCAPE).any():
-            out.append(padded[live[escaped], position[escaped]])
-            owner.append(live[escaped])
-        at[live] += np.maximum(COUNTS[selector], 1)
-        live = live[at[live] < BLOCK]
-    owners = np.concatenate(owner)
-    words = np.concatenate(out)[np.argsort(owners, kind="stable")]
-    sizes = np.bincount(owners, minlength=blocks)
-    return words.astype("<u8"), np.cumsum(sizes) - sizes
+    # Every block chooses its next word in the same step, until all blocks are done.
+    at, end = np.arange(blocks) * BLOCK, np.arange(1, blocks + 1) * BLOCK
+    steps = []
+    while len(at):
+        steps.append(at)
+        at = at + np.maximum(COUNTS[selectors[at]], 1)
+        at, end = at[at < end], end[at < end]
+    starts = np.sort(np.concatenate(steps))
+    chosen = selectors[starts]
+    place = np.arange(len(starts)) + np.cumsum(chosen == ESCAPE) - (chosen == ESCAPE)  # an escaped value takes two words
+    words = np.zeros(len(starts) + int((chosen == ESCAPE).sum()), "<u8")
+    for selector in np.unique(chosen):
+        rows = np.flatnonzero(chosen == selector)
+        if selector == ESCAPE:
+            words[place[rows] + 1] = padded[starts[rows]]
+            continue
+        packed = np.full(len(rows), int(selector) << 60, np.uint64)
+        left = BLOCK - starts[rows] % BLOCK
+        for k in range(int(COUNTS[selector]) if selector > 1 else 0):
+            packed |= padded[np.where(k < left, starts[rows] + k, -1)] << np.uint64(k * WIDTHS[selector])
+        words[place[rows]] = packed
+    return words, place[np.searchsorted(starts, np.arange(blocks) * BLOCK)]
 
 
 def _selectors(padded: np.ndarray) -> np.ndarray:
     """For every position, the selector that packs most of the values from there on."""
-    limits = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], np.uint64)
-    need = np.searchsorted(np.uint64(1) << limits, padded.ravel(), side="right").astype(np.uint8).reshape(padded.shape)
-    need[padded == 0] = 0
-    need += padded != 0  # 0: zero; 1 to 14: index of the width that holds the value, from 1 bit on; 15: none does
-    chosen = np.full(padded.shape, ESCAPE, np.uint8)
-    most, span = need.copy(), 1
+    # The first selector wide enough for each value, less one; 15 where none is.
+    bits = np.frexp(padded.astype(np.float64))[1]
+    most = np.searchsorted(WIDTHS[1:], np.arange(66)).astype(np.uint8)[bits]
+    chosen, span = np.full(padded.shape, ESCAPE, np.uint8), 1
     for selector in range(15, 0, -1):
-        count = int(COUNTS[selector])
-        while span < count:  # the widest value among the next ``count``, by doubling
-            step = min(span, count - span)
+        while span < COUNTS[selector]:  # the widest value among the next ones, by doubling
+            step = min(span, int(COUNTS[selector]) - span)
             most[:, :-step] = np.maximum(most[:, :-step], most[:, step:])
             span += step
-        chosen[most <= selector - 1] = selector
-        if int(most.min()) > max(0, selector - 2):
-            break  # wider runs fit nowhere
+        fits = most < selector
+        if not fits.any():
+            break  # nor do longer runs of narrower values
+        chosen[fits] = selector
     return chosen
 
 

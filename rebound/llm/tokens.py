@@ -14,18 +14,18 @@ import numpy as np
 KEPT_WORDS = 1_000_000
 _PER_CALL = 200
 _ID_BYTES = 4
-_SEGMENT_END = re.compile(r"(?<=\S)(?= )")
+_SEGMENT_END = re.compile(r"(?<=\S)(?=\s)")
 
 
 class WordCachedEncoder:
     """Token ids of texts, equal to those of encoding each text whole.
 
-    The tokenizer must split at a space before it applies merges, with the space
-    either dropped or put before the next word, as byte-level and word-end BPE
-    files do. Then a text's ids are its words' ids in a row, and each distinct word
-    is encoded once. Texts with two spaces in a row, where a run of spaces can be one
-    token, are encoded whole. Special tokens are not added; their strings in a text
-    become their ids, as the tokenizers library does by default.
+    BPE files split a text before they apply merges, and always where white space
+    follows something else. So a text is cut before each space and line end, and each
+    distinct piece is encoded once. Only where white space follows white space can
+    the cut lie within a token; such a text is encoded whole. Special tokens are not
+    added; their strings in a text become their ids, as the tokenizers library does
+    by default.
     """
 
     def __init__(self, path: str, separator: str):
@@ -34,26 +34,29 @@ class WordCachedEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.separator, self.separator_id = separator, self.tokenizer.token_to_id(separator)
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, bytes | None] = {}  # None: ends in white space
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        parts = self._known_parts(texts)
-        known = self.words.__getitem__
-        return [np.frombuffer(b"".join(map(known, p)) if p is not None else self._whole(t), "<u4")
-                for t, p in zip(texts, parts)]
+        return [np.frombuffer(self._joined(t, p), "<u4") for t, p in zip(texts, self._known_parts(texts))]
+
+    def _joined(self, text: str | None, parts: list[str] | None) -> bytes:
+        try:
+            return b"".join(map(self.words.__getitem__, parts))
+        except TypeError:  # no parts, or one without ids
+            return self._whole(text)
 
     def segment_counts(self, texts: Sequence[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Characters and tokens of each segment of each text.
 
-        A segment ends before a space that follows something else. Its tokens are the
-        same by itself as within the text.
+        A segment ends before white space that follows something else. Its tokens are
+        the same by itself as within the text.
         """
         out = []
         for text, parts in zip(texts, self._known_parts(texts)):
-            if parts is not None:
+            try:
                 tokens = [len(self.words[p]) // _ID_BYTES for p in parts]
-            else:
+            except TypeError:
                 parts = _SEGMENT_END.split(text)
                 tokens = [len(self._whole(p)) // _ID_BYTES for p in parts]
             out.append((np.fromiter(map(len, parts), "<u4", len(parts)), np.array(tokens, "<u4")))
@@ -70,9 +73,9 @@ class WordCachedEncoder:
         return parts
 
     def _split(self, text: str) -> list[str] | None:
-        if "  " in text or "\0" in text or self.separator in text:
+        if "\0" in text or self.separator in text:
             return None
-        return text.replace(" ", "\0 ").split("\0")
+        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
     def _whole(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -84,7 +87,7 @@ class WordCachedEncoder:
         ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), "<u4")
         data, ends = ids.tobytes(), _ID_BYTES * np.flatnonzero(ids == self.separator_id)
         starts = np.concatenate(([0], ends[:-1] + _ID_BYTES))
-        self.words.update((w, data[s:e]) for w, s, e in zip(words, starts.tolist(), ends.tolist(), strict=True))
+        self.words.update((w, None if w[-1:].isspace() else data[s:e]) for w, s, e in zip(words, starts.tolist(), ends.tolist(), strict=True))
 
 
 @lru_cache(maxsize=2)
