@@ -125,8 +125,9 @@ def with_token_trees(docs: DataFrame, tokenizer: str) -> DataFrame:
 def apply_edits(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Edit documents and bring their token counts up to date.
 
-    ``docs`` has ``doc_id``, ``text``, ``token_tree`` as ``with_token_trees`` made it
-    for that text, and ``edits`` as ``EDITS`` says; ``edits`` may be null or empty.
+    ``docs`` has ``doc_id``, ``text``, ``edits`` as ``EDITS`` says, which may be null or
+    empty, and ``token_tree`` as ``with_token_trees`` or this function made it for that
+    text. Without such a column each text is first counted once in whole.
     Returns ``doc_id``, the edited ``text``, its ``n_tokens``, its ``token_tree`` for
     later edits, and ``encoded_chars``, the characters that had to be encoded.
     Null positions and lengths count as 0, a null insertion as empty, a null text as
@@ -135,11 +136,14 @@ def apply_edits(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = encoder(tokenizer)
-        for batch in batches:
+        for batch in (whole.iloc[k:k + 1000] for whole in batches for k in range(0, len(whole), 1000)):
+            if "token_tree" in batch:
+                leaves = [[np.frombuffer(t[k], "<u4") for k in ("chars", "tokens")] for t in batch["token_tree"]]
+            else:
+                leaves = words.segment_counts(batch["text"].tolist())
             rows = []
-            for text, tree, edits in zip(batch["text"], batch["token_tree"], batch["edits"]):
-                counted = CountedText(text or "", np.frombuffer(tree["chars"], "<u4"),
-                                      np.frombuffer(tree["tokens"], "<u4"), words)
+            for text, (chars, tokens), edits in zip(batch["text"], leaves, batch["edits"]):
+                counted = CountedText(text or "", chars, tokens, words)
                 for e in edits if edits is not None else ():
                     if e is not None:
                         counted.edit(e["position"] or 0, e["removed"] or 0, e["inserted"] or "")
@@ -150,5 +154,6 @@ def apply_edits(docs: DataFrame, tokenizer: str) -> DataFrame:
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
-    return docs.select("doc_id", "text", "token_tree", "edits").mapInPandas(
+    read = [c for c in ("doc_id", "text", "token_tree", "edits") if c != "token_tree" or c in docs.columns]
+    return docs.select(*read).mapInPandas(
         run, f"doc_id bigint, text string, n_tokens bigint, token_tree {TREE}, encoded_chars bigint")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -14,6 +14,7 @@ import numpy as np
 KEPT_WORDS = 1_000_000
 _PER_CALL = 200
 _ID_BYTES = 4
+_CUTS = (" ", "\n")
 _SEGMENT_END = re.compile(r"(?<=\S)(?=\s)")
 
 
@@ -28,12 +29,17 @@ class WordCachedEncoder:
     by default.
     """
 
-    def __init__(self, path: str, separator: str):
+    def __init__(self, path: str, separator: str = "<|endoftext|>"):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.separator, self.separator_id = separator, self.tokenizer.token_to_id(separator)
+        # Byte-level files keep a space or line end as the first byte of the word after it.
+        tokens = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(tokens.values()) + 1, bool)
+        if self.tokenizer.encode(" \n", add_special_tokens=False).ids:
+            self.opens[[i for t, i in tokens.items() if t[0] in "\u0120\u010a"]] = True
         self.words: dict[str, bytes | None] = {}  # None: ends in white space
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
@@ -69,7 +75,7 @@ class WordCachedEncoder:
         parts = [self._split(t) if t else [] for t in texts]
         new = set(chain.from_iterable(p for p in parts if p is not None)).difference(self.words)
         if new:
-            self._learn(list(new))
+            self._learn(new)
         return parts
 
     def _split(self, text: str) -> list[str] | None:
@@ -80,17 +86,36 @@ class WordCachedEncoder:
     def _whole(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, many to a call with a special token after each."""
-        runs = [self.separator.join(words[k:k + _PER_CALL]) + self.separator for k in range(0, len(words), _PER_CALL)]
+    def _learn(self, new: Iterable[str]) -> None:
+        """Encode new words, many to a call."""
+        known: dict[bool, list[str]] = {True: [], False: []}
+        for word in new:
+            if word[-1:].isspace():
+                self.words[word] = None
+            else:
+                known[word[:1] in _CUTS].append(word)
+        led, other = (known[True], known[False]) if self.opens.any() else ([], [*known[True], *known[False]])
+        if led:  # each word's first token shows where it begins
+            ids = self._encoded(led, "")
+            starts = np.flatnonzero(self.opens[ids])
+            self._keep(led, ids, starts, np.append(starts[1:], len(ids)))
+        if other:  # a special token stands after each word
+            ids = self._encoded(other, self.separator)
+            ends = np.flatnonzero(ids == self.separator_id)
+            self._keep(other, ids, np.append(0, ends[:-1] + 1), ends)
+
+    def _encoded(self, words: list[str], after: str) -> np.ndarray:
+        runs = [after.join(words[k:k + _PER_CALL]) + after for k in range(0, len(words), _PER_CALL)]
         encoded = self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), "<u4")
-        data, ends = ids.tobytes(), _ID_BYTES * np.flatnonzero(ids == self.separator_id)
-        starts = np.concatenate(([0], ends[:-1] + _ID_BYTES))
-        self.words.update((w, None if w[-1:].isspace() else data[s:e]) for w, s, e in zip(words, starts.tolist(), ends.tolist(), strict=True))
+        return np.fromiter(chain.from_iterable(e.ids for e in encoded), "<u4")
+
+    def _keep(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        data = ids.tobytes()
+        parts = zip((starts * _ID_BYTES).tolist(), (ends * _ID_BYTES).tolist(), strict=True)
+        self.words.update((w, data[s:e]) for w, (s, e) in zip(words, parts, strict=True))
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> WordCachedEncoder:
     """The process's encoder for the tokenizer file at ``path``; workers keep it between tasks."""
-    return WordCachedEncoder(path, "<|endoftext|>")
+    return WordCachedEncoder(path)
