@@ -15,7 +15,7 @@ from rebound.llm import simple8b
 from rebound.llm.tokens import encoder
 
 #: Ids after which a run of documents ends; a longer document is a run of its own.
-RUN_IDS = 1 << 18
+RUN_IDS = 1 << 16
 
 # A run holds whole documents. `shard` numbers the parts of the doc_id order, `start`
 # counts the ids of the shard before the run. `words` are little-endian 64-bit words,
