@@ -48,8 +48,11 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Pack what is left into training sequences.
+
+    The stages before have filled the executors' heaps, so the workers remember fewer words.
+    """
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), kept_words=300_000)
 
 
 STAGES = [

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from rebound.llm.tokens import encoder
+from rebound.llm.tokens import KEPT_WORDS, encoder
 
 SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
@@ -64,7 +64,7 @@ def pack(lengths: Iterable[tuple[int, int]], capacity: int, quadratic: float) ->
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 4096,
-                   quadratic: float = 1 / 4096, window: int = 512) -> DataFrame:
+                   quadratic: float = 1 / 4096, window: int = 512, kept_words: int = KEPT_WORDS) -> DataFrame:
     """Tokenize ``docs`` and pack every token into sequences of at most ``capacity`` tokens.
 
     Reads ``doc_id`` and ``text``; a document's tokens are its text's ids by the
@@ -78,6 +78,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: i
     texts aren't shuffled and memory is bounded by the window and the longest
     document. All sequences are full but for the last tokens of a task: these make
     sequences whose lengths are powers of two, which need no padding either.
+    ``kept_words`` bounds the words whose ids a worker remembers; fewer take less
+    memory and more time.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,7 +117,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: i
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at:at + 1000]
-                for doc_id, ids in zip(part["doc_id"].tolist(), encoder(tokenizer).encode(part["text"].tolist())):
+                for doc_id, ids in zip(part["doc_id"].tolist(), encoder(tokenizer, kept_words).encode(part["text"].tolist())):
                     ids = np.append(ids, np.uint32(end_id))
                     waiting.append((None if pd.isna(doc_id) else int(doc_id), ids, 0, len(ids)))
                     held += len(ids)

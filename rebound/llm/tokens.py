@@ -10,7 +10,7 @@ from itertools import chain
 
 import numpy as np
 
-#: Words a process keeps; when more come, it starts anew. About 250 MB at most.
+#: Words a process keeps; when more come, it starts anew. A million take about 250 MB.
 KEPT_WORDS = 1_000_000
 _PER_CALL = 200
 _ID_BYTES = 4
@@ -29,11 +29,12 @@ class WordCachedEncoder:
     by default.
     """
 
-    def __init__(self, path: str, separator: str = "<|endoftext|>"):
+    def __init__(self, path: str, kept_words: int = KEPT_WORDS, separator: str = "<|endoftext|>"):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.kept_words = kept_words
         self.separator, self.separator_id = separator, self.tokenizer.token_to_id(separator)
         # Byte-level files keep a space or line end as the first byte of the word after it.
         tokens = self.tokenizer.get_vocab()
@@ -70,7 +71,7 @@ class WordCachedEncoder:
 
     def _known_parts(self, texts: Sequence[str | None]) -> list[list[str] | None]:
         """Each text's words, all of them encoded, or None where a text has to be encoded whole."""
-        if len(self.words) > KEPT_WORDS:
+        if len(self.words) > self.kept_words:
             self.words.clear()
         parts = [self._split(t) if t else [] for t in texts]
         new = set(chain.from_iterable(p for p in parts if p is not None)).difference(self.words)
@@ -116,6 +117,6 @@ class WordCachedEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordCachedEncoder:
+def encoder(path: str, kept_words: int = KEPT_WORDS) -> WordCachedEncoder:
     """The process's encoder for the tokenizer file at ``path``; workers keep it between tasks."""
-    return WordCachedEncoder(path)
+    return WordCachedEncoder(path, kept_words)
