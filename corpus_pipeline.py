@@ -7,6 +7,8 @@ Each stage takes the documents that the one before it kept and applies one opera
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,20 +20,39 @@ from rebound.sources.versioned import shared_folder
 
 LEAST_QUALITY = 0.3
 LEAST_TOXICITY = 0.5
+# Documents handed to a Python worker at a time. Spark's default of 10,000 suits short
+# rows; of whole texts it takes hundreds of megabytes on either side.
+BATCH_DOCUMENTS = 1000
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Make ``stage`` set the session's batch size for Python workers to ``BATCH_DOCUMENTS``."""
+
+    @wraps(stage)
+    def with_setting(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+        return stage(spark, docs, sf_dir)
+
+    return with_setting
+
+
+@in_small_batches
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality_classifier.fit(docs, read(spark, sf_dir, "labels"))
     return docs.where(model.score(F.col("text")) >= LEAST_QUALITY)
 
 
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier rejects."""
     model = toxicity.fit(docs, read(spark, sf_dir, "labels"))
     return docs.where(model.score(F.col("text")) < LEAST_TOXICITY)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
@@ -42,11 +63,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
 
 
+@in_small_batches
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items."""
     return decontamination.without_leaks(docs, read(spark, sf_dir, "benchmark"))
 
 
+@in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into training sequences.
 
