@@ -31,7 +31,7 @@ def quotient(num: Column, den: Column) -> Column:
 
 def int_div(num: Column, den: Column) -> Column:
     """Floor division of integers without a rounded intermediate (``den > 0``)."""
-    return ((num - F.pmod(num, den)) / den).cast("long")
+    return F.call_function("div", num - F.pmod(num, den), den)
 
 
 def round_quotient(num: Column, den: Column, places: int) -> Column:

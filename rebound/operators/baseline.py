@@ -42,7 +42,7 @@ def anchor_dates(long: DataFrame, keys: Sequence[str], date_col: str = "dte",
 def with_baseline(long: DataFrame, keys: Sequence[str], date_col: str = "dte",
                   value_col: str = "total", anchor_year: int = DEFAULT_ANCHOR_YEAR,
                   days: int = DEFAULT_BASELINE_DAYS) -> DataFrame:
-    """Attach ``anchor_dte``, ``_in_window`` and the exact baseline sum and count to every row."""
+    """Attach ``anchor_dte`` and the exact baseline sum and count to every row."""
     series = Window.partitionBy(*keys)
     date = F.col(date_col)
     in_year, first = anchor_expr(date, anchor_year)
@@ -51,7 +51,6 @@ def with_baseline(long: DataFrame, keys: Sequence[str], date_col: str = "dte",
                  & F.col(value_col).isNotNull())
     windowed = F.when(in_window, F.col(value_col))
     return anchored.withColumns({
-        "_in_window": F.coalesce(in_window, F.lit(False)),
         "_base_sum": F.sum(windowed).over(series),
         "_base_count": F.count(windowed).over(series),
     })
@@ -85,7 +84,7 @@ def indexed_recovery(long: DataFrame, keys: Sequence[str], date_col: str = "dte"
     s, n, value = F.col("_base_sum"), F.col("_base_count"), F.col(value_col)
     index = F.when((s > 0) & value.isNotNull(), quotient(value * n * F.lit(100), s))
     return (based.where(n > 0).withColumn(out_col, index)
-            .drop("anchor_dte", "_in_window", "_base_sum", "_base_count"))
+            .drop("anchor_dte", "_base_sum", "_base_count"))
 
 
 def compare_to_2019(long: DataFrame, ratio_col: str = "pct_2019", date_col: str = "dte",

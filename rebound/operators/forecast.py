@@ -74,9 +74,13 @@ def damped_seasonal_forecast(monthly: DataFrame, keys: Sequence[str], target_yea
 
 def mean_absolute_percentage_error(forecast: DataFrame, actual: DataFrame, keys: Sequence[str],
                                    by: Sequence[str] = ()) -> DataFrame:
-    """Mean of ``|forecast - actual| / actual`` in percent over fully observed months, per ``by``."""
-    joined = forecast.join(actual.select(*keys, "month", F.col("riders").alias("_actual"),
+    """Mean of ``|forecast - actual| / actual`` in percent per ``by``, of mean daily riders.
+
+    Each month counts by its days with a total, so a month with gaps or repeated days
+    still takes part.
+    """
+    joined = forecast.join(actual.select(*keys, "month", F.col("avg_daily_riders").alias("_actual"),
                                          F.col("days").alias("_days")), [*keys, "month"])
-    full = joined.where((F.col("_actual") > 0) & (F.col("_days") == F.dayofmonth(F.last_day("month"))))
-    error = F.abs(F.col("forecast_riders") - F.col("_actual")) / F.col("_actual")
-    return full.groupBy(*by).agg((F.avg(error) * 100).alias("mape_pct"), F.count(F.lit(1)).alias("months"))
+    error = F.abs(F.col("forecast_avg_daily_riders") - F.col("_actual")) / F.col("_actual")
+    return joined.where(F.col("_actual") > 0).groupBy(*by).agg(
+        (F.sum(error * F.col("_days")) / F.sum("_days") * 100).alias("mape_pct"), F.count(F.lit(1)).alias("months"))

@@ -48,33 +48,6 @@ def latest_feed_rows(feed: DataFrame) -> DataFrame:
     return latest_per_key(dated, ["line_id", "ride_date"], FEED_RANK)
 
 
-# Bytes a broadcast id takes, counted generously (a long plus hash-table overhead).
-_BYTES_PER_ID = 64
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
-          "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
-
-
-def broadcast_limit(spark) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative when off."""
-    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")).strip().lower()
-    digits = text.rstrip("kmgtb")
-    try:
-        return int(digits) * _UNITS[text[len(digits):]]
-    except (KeyError, ValueError):
-        return -1
-
-
-def unknown_line_ids(feed: DataFrame, lines: DataFrame) -> DataFrame:
-    """``line_id`` values of the feed that ``lines`` lacks, one row each.
-
-    A distinct over the feed's ``line_id`` column (combined map-side, so a hot line
-    is one row per task) and an anti join with ``lines``: both sides hold at most
-    one row per line, however many rows the feed has.
-    """
-    ids = feed.select("line_id").where(F.col("line_id").isNotNull()).distinct()
-    return ids.join(lines.select("line_id"), "line_id", "left_anti")
-
-
 def feed_quarantine(feed: DataFrame, lines: DataFrame) -> DataFrame:
     """Feed rows unfit for analysis, each with the first failed check as ``reason``.
 
@@ -82,19 +55,14 @@ def feed_quarantine(feed: DataFrame, lines: DataFrame) -> DataFrame:
     ``lines``, or none at all), ``negative_total``. NULL totals and ratios are not failures;
     repeated rows each appear.
 
-    Feed rows meet the few ids missing from ``lines``, not ``lines`` itself. Those
-    ids are counted first; while they fit the session's broadcast threshold they
-    are broadcast, so the raw feed is never shuffled and a hot line costs nothing
-    extra. Beyond it the feed is joined by ``line_id`` with a shuffle, where
-    adaptive skew-join splitting covers a hot line.
+    One left join to the distinct ids of ``lines``. Spark broadcasts them while they
+    are small; beyond that it shuffles by line, and adaptive execution splits a line
+    that carries a large share of the feed.
     """
-    unknown = unknown_line_ids(feed, lines).withColumn("_unknown", F.lit(True))
-    limit = broadcast_limit(feed.sparkSession)
-    if limit > 0 and unknown.count() * _BYTES_PER_ID <= limit:
-        unknown = F.broadcast(unknown)
-    joined = feed.join(unknown, "line_id", "left")
+    known = lines.select("line_id").distinct().withColumn("_known", F.lit(True))
+    joined = feed.join(known, "line_id", "left")
     reason = (F.when(F.col("ride_date").isNull(), F.lit("no_date"))
-              .when(F.col("line_id").isNull() | F.col("_unknown").isNotNull(), F.lit("unknown_line"))
+              .when(F.col("_known").isNull(), F.lit("unknown_line"))
               .when(F.col("total") < 0, F.lit("negative_total")))
     return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("line_id", "agency_id", "ride_date", "total", "pct_2019", "reported_at", "feed", "reason"))

@@ -41,8 +41,8 @@ def forecast_backtest(spark: SparkSession, root: str, years: tuple[int, ...] = (
     """Held-out accuracy per mode: each year forecast from the years before it.
 
     Reports the mean absolute percentage error of the damped forecast next to
-    the plain seasonal-naive one (last year's same month), over fully observed
-    months, so the damping can be assessed on the data itself.
+    the plain seasonal-naive one (last year's same month), weighted by observed
+    days, so the damping can be assessed on the data itself.
     """
     monthly = mode_monthly_means(spark, root)
     out = None

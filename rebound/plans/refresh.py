@@ -2,15 +2,16 @@
 
 ``recovery_report_refresh`` is the batch job a team schedules daily: it reads
 the wide table with its declared schema, runs the checks first (a missing or
-retyped column stops the run before anything is written), then writes each
-analysis as its own versioned table. All ten are staged before any is committed,
-so readers see either the previous run's outputs or this run's, never a mix;
-a failed run leaves the previous outputs readable.
+retyped column stops the run before anything is written), then writes every
+analysis to a folder of the run. One commit names all folders, so readers see
+either the previous run's outputs or this run's, never a mix; a run that fails
+before it leaves the previous outputs readable.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -40,25 +41,22 @@ def wide_table_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_recovery_report(spark: SparkSession, root: str, out_root: str) -> list[tuple[str, int]]:
-    """Write the ten analyses under ``out_root`` as versioned tables; return (output, rows) per table."""
-    check_wide_schema(spark, root)
-    check_table = VersionedTable(spark, f"{out_root}/wide_table_checks",
-                                 T.StructType([T.StructField("check", T.StringType()),
-                                               T.StructField("n", T.LongType())]))
-    staged = []
-    check_df = wide_table_checks(spark, root)
-    staged.append((check_table, check_table.stage(check_df)[1]))
+    """Write the checks and the ten analyses under ``out_root``; return (output, rows) per analysis."""
+    outputs = {"wide_table_checks": wide_table_checks(spark, root)}
+    outputs.update((name, job(spark, root)) for name, job in wide.ANALYSES.items())
+    run = f"{out_root}/data/{uuid.uuid4().hex}"
     manifest = []
-    for name, job in wide.ANALYSES.items():
-        df = job(spark, root)
-        table = VersionedTable(spark, f"{out_root}/{name}", df.schema)
-        attempt, parts = table.stage(df)
-        rows = spark.read.schema(df.schema).parquet(attempt).count()
-        staged.append((table, parts))
-        manifest.append((name, rows))
-    for table, parts in staged:
-        table.commit(table.current_version() + 1, {"parts": parts})
-    return manifest
+    for name, df in outputs.items():
+        df.write.parquet(f"{run}/{name}")
+        manifest.append((name, spark.read.schema(df.schema).parquet(f"{run}/{name}").count()))
+    published = _published(spark, out_root)
+    published.commit(published.current_version() + 1, {"parts": {name: f"{run}/{name}" for name in outputs}})
+    return manifest[1:]
+
+
+def _published(spark: SparkSession, out_root: str) -> VersionedTable:
+    """The commits of a report; each output is a part of its own, with its own columns."""
+    return VersionedTable(spark, out_root, MANIFEST_SCHEMA)
 
 
 def recovery_report_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -70,9 +68,8 @@ def recovery_report_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_output(spark: SparkSession, out_root: str, name: str, schema: T.StructType) -> DataFrame:
-    """The current version of one published output."""
-    return VersionedTable(spark, f"{out_root}/{name}", schema).read()
-
+    """One output of the last published run."""
+    return spark.read.schema(schema).parquet(_published(spark, out_root).current_parts()[name])
 
 
 def _null_cells_sql(suffix: str) -> str:
@@ -96,13 +93,3 @@ UNION ALL SELECT 'conflicting_date', CAST(COUNT(*) AS BIGINT) FROM d WHERE ride_
 UNION ALL SELECT 'null_total', CAST(COALESCE(SUM({_null_cells_sql('_total')}), 0) AS BIGINT) FROM mode_ridership_daily
 UNION ALL SELECT 'null_ratio', CAST(COALESCE(SUM({_null_cells_sql('_pct_2019')}), 0) AS BIGINT) FROM mode_ridership_daily
 UNION ALL SELECT 'negative_total', CAST(COALESCE(SUM({_negative_cells_sql()}), 0) AS BIGINT) FROM mode_ridership_daily"""
-
-
-def _manifest_sql() -> str:
-    parts = [f"SELECT '{name}' AS output, CAST(COUNT(*) AS BIGINT) AS rows FROM ({getattr(wide, name.upper() + '_SQL')})"
-             for name in wide.ANALYSES]
-    return "\nUNION ALL ".join(parts)
-
-
-# The manifest of a refresh stated in SQL: each analysis and its row count.
-RECOVERY_REPORT_REFRESH_SQL = _manifest_sql()

@@ -318,21 +318,6 @@ SELECT agency_id, mode, anomaly_days, total_days,
 FROM (SELECT agency_id, mode, COUNT(*) FILTER (WHERE is_anomaly) AS anomaly_days, COUNT(*) AS total_days
       FROM flags GROUP BY 1, 2)"""
 
-AGENCY_INDEXED_RECOVERY_SQL = f"""WITH {_AGENCY_TOTALS_CTE}, anchor AS (
-  SELECT agency_id, mode,
-    COALESCE(MIN(CASE WHEN EXTRACT(YEAR FROM dte) = 2020 THEN dte END), MIN(dte)) AS anchor_dte
-  FROM base GROUP BY 1, 2
-), bl AS (
-  SELECT b.agency_id, b.mode, SUM(b.total) AS s, COUNT(b.total) AS n
-  FROM base b JOIN anchor a ON a.agency_id = b.agency_id AND a.mode = b.mode
-  WHERE b.dte >= a.anchor_dte AND b.dte < a.anchor_dte + 10 AND b.total IS NOT NULL
-  GROUP BY 1, 2
-)
-SELECT b.agency_id, b.mode, b.dte, b.total,
-  CASE WHEN bl.s > 0 AND b.total IS NOT NULL
-       THEN CAST(CAST(b.total AS HUGEINT) * bl.n * 100 AS DOUBLE) / CAST(bl.s AS DOUBLE) END AS index_baseline100
-FROM base b JOIN bl ON bl.agency_id = b.agency_id AND bl.mode = b.mode"""
-
 _ROUND2 = "CAST(sign({m}) * ((2 * abs({m}) * 100 + 10000) // 20000) AS DOUBLE) / 100.0"
 
 AGENCY_KPIS_FROM_REPORTS_SQL = f"""WITH {_AGENCY_MEASURES_CTE}, last AS (

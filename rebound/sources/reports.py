@@ -10,7 +10,7 @@ of four kinds:
 * ``data`` - exactly 13 fields: a real calendar date (``MM/DD/YYYY`` or
   ``YYYY-MM-DD``), then a riders/percent pair for each of the six modes; riders
   are empty or digits, optionally double-quoted with thousands commas; percents
-  are empty or a decimal number followed by ``%``;
+  are empty or a decimal number followed by ``%``; every number fits its column;
 * ``invalid`` - anything else, kept byte for byte for review.
 
 Every line lands in exactly one kind. Parsing is per line with built-in
@@ -30,6 +30,8 @@ meets spaces is possessive, so a failing line is rejected in linear time.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,7 +80,7 @@ def _riders(field: Column) -> Column:
 def _ratio(field: Column) -> Column:
     """A percent such as ``52.44%`` as the fraction 0.5244, exactly."""
     number = F.translate(field, "%", "").try_cast("decimal(24,6)")
-    return F.when(field != "", (number / F.lit(100)).cast("decimal(18,6)"))
+    return F.when(field != "", (number / F.lit(100)).try_cast("decimal(18,6)"))
 
 
 def classify_report_lines(report_lines: DataFrame) -> DataFrame:
@@ -92,16 +94,16 @@ def classify_report_lines(report_lines: DataFrame) -> DataFrame:
     fields = shaped.withColumn(
         "_fields", F.when(F.col("_shape") == "data", data_fields(F.col("_line"))))
     f = [F.trim(F.get(F.col("_fields"), i)) for i in range(DATA_FIELDS)]
-    dated = fields.withColumn("_date", _report_date(f[0]))
-    kind = (F.when((F.col("_shape") == "data") & F.col("_date").isNull(), F.lit("invalid"))
-            .otherwise(F.col("_shape")))
-    values = {"ride_date": F.col("_date")}
+    values = {"ride_date": _report_date(f[0])}
     for n, (prefix, _) in enumerate(MODE_COLUMNS):
         values[total_column(prefix)] = _riders(f[1 + 2 * n])
         values[ratio_column(prefix)] = _ratio(f[2 + 2 * n])
-    return dated.withColumn("line_kind", kind).withColumns(
-        {name: F.when(F.col("line_kind") == "data", expr) for name, expr in values.items()}
-    ).drop("_line", "_shape", "_fields", "_date")
+    typed = fields.withColumns(values)
+    # A date that doesn't exist or a number too large for its column leaves a filled field without a value.
+    unread = reduce(Column.__or__, [(field != "") & F.col(name).isNull() for field, name in zip(f, values)])
+    kind = F.when((F.col("_shape") == "data") & unread, F.lit("invalid")).otherwise(F.col("_shape"))
+    return typed.withColumn("line_kind", kind).withColumns(
+        {name: F.when(F.col("line_kind") == "data", F.col(name)) for name in values}).drop("_line", "_shape", "_fields")
 
 
 MEASURE_COLUMNS = tuple(c for prefix, _ in MODE_COLUMNS for c in (total_column(prefix), ratio_column(prefix)))
@@ -115,8 +117,7 @@ def _lines_of_kind(classified: DataFrame, kind: str, columns: list[str]) -> Data
     element array expanded by ``inline`` keeps the split computed once per line.
     """
     row = F.struct(*[F.col(c) for c in columns])
-    picked = F.filter(F.array(row), lambda r: F.col("line_kind") == F.lit(kind))
-    return classified.select(F.inline(picked))
+    return classified.select(F.inline(F.when(F.col("line_kind") == kind, F.array(row))))
 
 
 def parsed_report_rows(classified: DataFrame) -> DataFrame:

@@ -52,56 +52,68 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_col = partition_col
-        self._known: dict[int, dict] | None = None
+        self._current: tuple[int, dict] | None = None
 
     # -- commits -------------------------------------------------------------
 
-    def _manifests(self) -> dict[int, dict]:
-        """Every committed version and its manifest (one small line each)."""
-        if self._known is None:
-            try:
-                rows = (self.spark.read.text(f"{self.root}/{_COMMITS}/*")
-                        .select("value", F.col("_metadata.file_path").alias("file")).collect())
-            except AnalysisException:
-                rows = []
-            found: dict[int, tuple[str, str]] = {}
-            for value, file in rows:
-                m = re.search(rf"/{_COMMITS}/(\d+)/", file)
-                if m is None or not value.strip():
-                    continue
-                version = int(m.group(1))
-                # A version holds one manifest; should a retried write leave two, the
-                # first file in name order decides, so every reader agrees.
-                if version not in found or file < found[version][0]:
-                    found[version] = (file, value)
-            self._known = {v: json.loads(text) for v, (_, text) in found.items()}
-        return self._known
+    def _numbers(self) -> DataFrame:
+        """The ``version`` of every commit, taken from the names of commit folders alone."""
+        number = F.regexp_extract("path", rf"/{_COMMITS}/(\d+)/", 1)
+        return (self.spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{self.root}/{_COMMITS}/*")
+                .select(number.cast("long").alias("version")))
 
     def versions(self) -> list[int]:
         """Committed version numbers, ascending."""
-        return sorted(self._manifests())
+        try:
+            return [r[0] for r in self._numbers().distinct().orderBy("version").collect()]
+        except AnalysisException:  # nothing committed yet
+            return []
 
     def current_version(self) -> int:
-        v = self.versions()
-        return v[-1] if v else 0
+        return self._latest()[0]
+
+    def _latest(self) -> tuple[int, dict]:
+        """The highest version and its manifest, the only one read however many there are."""
+        if self._current is None:
+            try:
+                version = self._numbers().agg(F.max("version")).first()[0] or 0
+            except AnalysisException:
+                version = 0
+            self._current = (version, self._manifest(version))
+        return self._current
 
     def _manifest(self, version: int) -> dict:
         if version == 0:
             return {"parts": {}}
-        return self._manifests()[version]
+        if self._current is not None and self._current[0] == version:
+            return self._current[1]
+        # A version holds one manifest; should a retried write leave two, the first file
+        # in name order decides, so every reader agrees.
+        lines = self.spark.read.text(f"{self.root}/{_COMMITS}/{version:0{_WIDTH}d}").where("value <> ''")
+        return json.loads(lines.orderBy(F.col("_metadata.file_path")).first()["value"])
 
     def commit(self, version: int, manifest: dict) -> bool:
-        """Write the commit of ``version``; False if that version was committed already."""
-        self._known = None
-        known = self._manifests()
-        if version in known:
+        """Write the commit of ``version``, the one after the current; False if it was committed already."""
+        self._current = None
+        if self.is_committed(version):
             return False
         text = json.dumps(manifest, sort_keys=True)
         (self.spark.createDataFrame([(text,)], "value string").coalesce(1)
          .write.mode("append").text(f"{self.root}/{_COMMITS}/{version:0{_WIDTH}d}"))
-        self._known = {**known, version: json.loads(text)}
+        self._current = (version, json.loads(text))
         return True
 
+    def is_committed(self, version: int) -> bool:
+        return version <= self.current_version()
+
+    def current_parts(self) -> dict[str, str]:
+        """The current folder of each partition value."""
+        return self._latest()[1]["parts"]
+
+    def writer(self) -> str | None:
+        """Who made the current version, if its writer gave a name."""
+        return self._latest()[1].get("writer")
+
     # -- reading -------------------------------------------------------------
 
     def _paths(self, version: int | None = None) -> list[str]:
@@ -122,8 +134,8 @@ class VersionedTable:
         Partition values are written into directory names, so they should be
         path-safe strings such as ISO dates.
         """
-        manifest = self._manifest(self.current_version())
-        paths = [manifest["parts"][v] for v in sorted(set(values)) if v in manifest["parts"]]
+        parts = self.current_parts()
+        paths = [parts[v] for v in sorted(set(values)) if v in parts]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
@@ -158,7 +170,7 @@ class VersionedTable:
         return new_version
 
     def replace_partitions(self, df: DataFrame, version: int | None = None,
-                           touched: Sequence[str] = ()) -> int:
+                           touched: Sequence[str] = (), writer: str | None = None) -> int:
         """Replace the partitions present in ``df``, carrying every other partition over.
 
         Partitions named in ``touched`` that ``df`` no longer fills are dropped from
@@ -166,20 +178,12 @@ class VersionedTable:
         """
         current = self.current_version()
         new_version = (current + 1) if version is None else version
-        manifest = self._manifest(current)
         _, parts = self.stage(df)
-        merged = {k: v for k, v in manifest["parts"].items() if k not in set(touched)}
+        merged = {k: v for k, v in self.current_parts().items() if k not in set(touched)}
         merged.update(parts)
-        self.commit(new_version, {"parts": merged})
+        self.commit(new_version, {"parts": merged, "writer": writer})
         return new_version
 
-    def partitions_from(self, first: str) -> list[str]:
-        """Current partition values not below ``first`` (ISO dates sort as strings)."""
-        return sorted(k for k in self._manifest(self.current_version())["parts"] if k >= first)
-
-    def is_committed(self, version: int) -> bool:
-        return version in self.versions()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for job state: the session's ``spark.checkpoint.dir``.

@@ -5,45 +5,37 @@ micro-batch, (1) appends undated rows to a quarantine table, (2) upserts dated
 rows into the current-row table keyed by (line, day), and optionally (3) rebuilds
 the monthly series of the months the batch touched and (4) revises the anomaly
 flags that the batch's days reach. No watermark is set: a row is never dropped for
-arriving late; a late row just rewrites the month it belongs to.
+arriving late; a late row just rewrites the year it belongs to.
 
 Every table is a ``VersionedTable`` under one state folder, next to the stream
-checkpoint, partitioned by month and line bucket (``2023-03-01_b07``): a batch
-rewrites only the (month, bucket) partitions its lines and days fall in, so late
-rows of a few lines do not rewrite whole months. Partition values sort by month
-first, so a range of months is still a range of partition values. The commit of
-version ``batch_id + 1`` is the last step of a batch, so a restart after a failure redoes exactly the uncommitted
+checkpoint, partitioned by year and line bucket (``2023_b07``): a batch rewrites only
+the partitions its lines and days fall in. The commit of version ``batch_id + 1`` is
+the last step of a batch, so a restart after a failure redoes exactly the uncommitted
 batch and never doubles a row.
 
-Anomaly revision is exact and bounded: a day changes the frames of at most three
-rows on each side, and computing those needs at most six rows on each side. The
-batch therefore reads, per affected line, its rows from a short lookback before
-its earliest new day onward; a line with fewer than six rows in that lookback
-(new, or with a long gap) is recomputed over its whole history instead.
+A day changes the moving averages of at most three rows on each side. Flags are
+computed over the whole series of each line in the batch, and written from three
+rows before that line's earliest new day on.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rebound.functions.calendar import month_start
 from rebound.operators import anomalies, periods, upsert
 from rebound.plans.lines import clean_line_series
 from rebound.sources.tables import LINE_FEED_SCHEMA, read_lines
 from rebound.sources.versioned import VersionedTable
-from rebound.streaming.merge import (merge_latest, month_bucket_part, part_bucket, stream_table,
-                                     touched_partitions)
+from rebound.streaming.merge import StateStream, merge_latest, part_bucket, touched_partitions, year_bucket_part
 
-# Line buckets within each month partition of the state tables.
-LINE_BUCKETS = 64
+# Line buckets within each year of the state tables. More suit more lines; the number
+# can't change once tables are filled.
+LINE_BUCKETS = 4
 PART = T.StructField("part", T.StringType())
 
-LATEST_SCHEMA = T.StructType(
-    [LINE_FEED_SCHEMA[c] for c in upsert.FEED_COLUMNS] + [T.StructField("ride_month", T.DateType()), PART])
+LATEST_SCHEMA = T.StructType([LINE_FEED_SCHEMA[c] for c in upsert.FEED_COLUMNS] + [PART])
 QUARANTINE_SCHEMA = T.StructType(list(LINE_FEED_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
 MONTHLY_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("month", T.DateType()),
@@ -53,54 +45,49 @@ ANOMALY_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("dte", T.DateType()),
     T.StructField("total", T.LongType()), T.StructField("ma7", T.DoubleType()),
     T.StructField("delta", T.DoubleType()), T.StructField("pct_delta", T.DoubleType()),
-    T.StructField("is_anomaly", T.BooleanType()), T.StructField("month", T.DateType()), PART,
+    T.StructField("is_anomaly", T.BooleanType()), PART,
 ])
 
-# Rows on each side of a row that its anomaly frame spans, and rows a revision needs.
-FRAME_RADIUS = anomalies.DEFAULT_RADIUS
-CONTEXT_ROWS = 2 * FRAME_RADIUS
-
 
-def state_part(month: Column, line_id: Column) -> Column:
-    """Partition value of a state row: its ISO month, then its line's bucket."""
-    return month_bucket_part(month, line_id, LINE_BUCKETS)
+def state_part(date: Column, line_id: Column) -> Column:
+    """Partition value of a state row: its year, then its line's bucket."""
+    return year_bucket_part(date, line_id, LINE_BUCKETS)
 
 
-class LineFeedStream:
+class LineFeedStream(StateStream):
     """State tables of the line feed under ``state_root``; see the module docstring."""
 
+    source = "line_ridership"
+    source_schema = LINE_FEED_SCHEMA
+
     def __init__(self, spark: SparkSession, root: str, state_root: str,
-                 monthly: bool = False, anomaly_flags: bool = False, lookback_days: int = 31):
-        self.spark = spark
-        self.root = root
-        self.state_root = state_root.rstrip("/")
+                 monthly: bool = False, anomaly_flags: bool = False):
+        super().__init__(spark, root, state_root)
         self.lines = read_lines(spark, root)
-        self.latest = VersionedTable(spark, f"{self.state_root}/latest", LATEST_SCHEMA, "part")
+        self.latest = self.done = VersionedTable(spark, f"{self.state_root}/latest", LATEST_SCHEMA, "part")
         self.quarantine = VersionedTable(spark, f"{self.state_root}/quarantine", QUARANTINE_SCHEMA, "batch_id")
         self.monthly = VersionedTable(spark, f"{self.state_root}/monthly", MONTHLY_SCHEMA, "part") if monthly else None
         self.anomalies = (VersionedTable(spark, f"{self.state_root}/anomalies", ANOMALY_SCHEMA, "part")
                           if anomaly_flags else None)
-        self.lookback_days = lookback_days
 
     # -- one micro-batch ------------------------------------------------------
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if self.latest.is_committed(version):
+        if self.is_done(batch_id):
             return
         batch = batch.persist()
         try:
             undated = batch.where(F.col("ride_date").isNull()).withColumn("batch_id", F.lit(batch_id).cast("long"))
             self.quarantine.replace_partitions(undated, version, touched=[str(batch_id)])
             dated = batch.where(F.col("ride_date").isNotNull()).select(*upsert.FEED_COLUMNS).withColumn(
-                "ride_month", month_start(F.col("ride_date"))).withColumn(
-                "part", state_part(F.col("ride_month"), F.col("line_id")))
+                "part", state_part(F.col("ride_date"), F.col("line_id")))
             if self.monthly is not None:
                 self._update_monthly(dated, version)
             if self.anomalies is not None:
                 self._update_anomalies(dated, version)
             # Commit the current-row table last: it marks the batch as done.
-            merge_latest(self.latest, dated, ["line_id", "ride_date"], upsert.FEED_RANK, version)
+            merge_latest(self.latest, dated, ["line_id", "ride_date"], upsert.FEED_RANK, version, self.stream_id)
         finally:
             batch.unpersist()
 
@@ -117,69 +104,26 @@ class LineFeedStream:
         self.monthly.replace_partitions(rebuilt, version, touched=parts)
 
     def _update_anomalies(self, dated: DataFrame, version: int) -> None:
-        firsts = dated.groupBy("line_id").agg(F.min("ride_date").alias("_lo"))
-        first_day = dated.agg(F.min("ride_date")).collect()[0][0]
-        if first_day is None:
-            self.anomalies.replace_partitions(self.spark.createDataFrame([], ANOMALY_SCHEMA), version)
-            return
-        since = (first_day - _dt.timedelta(days=self.lookback_days)).replace(day=1)
         touched = touched_partitions(dated, "part")
-        # Every line of the batch lies in one of the batch's buckets.
         buckets = {part_bucket(p) for p in touched}
-        recent_months = [p for p in self.latest.partitions_from(since.isoformat()) if part_bucket(p) in buckets]
-        recent_months = sorted(set(recent_months) | set(touched))
-        recent = clean_line_series(self._latest_after(dated, recent_months), self.lines).join(firsts, "line_id")
-        recent = recent.where(F.col("dte") >= F.date_sub(F.col("_lo"), self.lookback_days))
-        enough = (recent.where(F.col("dte") < F.col("_lo")).groupBy("line_id")
-                  .agg(F.count(F.lit(1)).alias("_before")).where(F.col("_before") >= CONTEXT_ROWS)
-                  .select("line_id"))
-        short = firsts.join(enough, "line_id", "left_anti")
-        context = recent.join(enough, "line_id", "left_semi").drop("_lo")
-        if short.limit(1).count() > 0:
-            # New or gappy lines: recompute them over their whole history.
-            months = sorted({p for p in self.latest.partitions_from("") if part_bucket(p) in buckets}
-                            | set(recent_months))
-            whole = clean_line_series(self._latest_after(dated, months), self.lines).join(short, "line_id")
-            context = context.unionByName(whole.select(*context.columns))
-        flags = anomalies.flag_anomalies(context, ["line_id"]).join(firsts, "line_id")
-        ranked = flags.withColumn("_pos", F.row_number().over(Window.partitionBy("line_id").orderBy("dte")))
-        line = Window.partitionBy("line_id")
-        # Position of the first row on or after the line's earliest new day (one past
-        # the end if the new days left the series); rows from three before it change.
-        first_new = F.coalesce(F.min(F.when(F.col("dte") >= F.col("_lo"), F.col("_pos"))).over(line),
-                               F.max("_pos").over(line) + 1)
-        emitted = (ranked.withColumn("_first_new", first_new)
-                   .join(short.select("line_id", F.lit(True).alias("_whole")), "line_id", "left")
-                   .where(F.col("_whole").isNotNull() | (F.col("_pos") >= F.col("_first_new") - FRAME_RADIUS)))
-        emitted = emitted.withColumn("month", month_start(F.col("dte"))).withColumn(
-            "part", state_part(F.col("month"), F.col("line_id")))
-        starts = (firsts.join(emitted.groupBy("line_id").agg(F.min("dte").alias("_emit")), "line_id", "left")
-                  .select("line_id", F.least(F.coalesce("_emit", "_lo"), F.col("_lo")).alias("_start")))
-        first_start = starts.agg(F.min("_start")).collect()[0][0]
-        months = sorted({p for p in self.anomalies.partitions_from(first_start.replace(day=1).isoformat())
-                         if part_bucket(p) in buckets} | set(touched_partitions(emitted, "part")))
-        kept = (self.anomalies.read_partitions(months).join(starts, "line_id", "left")
-                .where(F.col("_start").isNull() | (F.col("dte") < F.col("_start"))))
-        new_rows = kept.select(*ANOMALY_SCHEMA.fieldNames()).unionByName(
-            emitted.select(*ANOMALY_SCHEMA.fieldNames()))
-        self.anomalies.replace_partitions(new_rows, version, touched=months)
-
-    # -- running --------------------------------------------------------------
-
-    def start(self, max_files_per_trigger: int | None = None, available_now: bool = True):
-        """Start the stream over the feed table; returns the ``StreamingQuery``."""
-        source = stream_table(self.spark, self.root, "line_ridership", LINE_FEED_SCHEMA, max_files_per_trigger)
-        writer = (source.writeStream.foreachBatch(self.process_batch)
-                  .option("checkpointLocation", f"{self.state_root}/checkpoint"))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
-
-    def run_available(self, max_files_per_trigger: int | None = None) -> None:
-        """Process everything available now, then stop."""
-        query = self.start(max_files_per_trigger, available_now=True)
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+        history = sorted({p for p in self.latest.current_parts() if part_bucket(p) in buckets} | set(touched))
+        firsts = dated.groupBy("line_id").agg(F.min("ride_date").alias("_new"))
+        series = clean_line_series(self._latest_after(dated, history), self.lines).join(firsts, "line_id")
+        # The third row before a line's earliest new day is the first whose average can change.
+        rows = Window.partitionBy("line_id").orderBy("dte")
+        reached = F.coalesce(F.lead("dte", anomalies.DEFAULT_RADIUS).over(rows) >= F.col("_new"), F.lit(True))
+        flags = (anomalies.flag_anomalies(series, ["line_id"]).withColumn("_reached", reached).where("_reached")
+                 .withColumn("part", state_part(F.col("dte"), F.col("line_id"))).persist())
+        try:
+            starts = firsts.join(flags.groupBy("line_id").agg(F.min("dte").alias("_first")), "line_id", "left").select(
+                "line_id", F.least("_first", "_new").alias("_start"))
+            parts = sorted(set(touched_partitions(flags, "part")) | set(touched))
+            kept = (self.anomalies.read_partitions(parts).join(starts, "line_id", "left")
+                    .where(F.col("_start").isNull() | (F.col("dte") < F.col("_start"))))
+            names = ANOMALY_SCHEMA.fieldNames()
+            self.anomalies.replace_partitions(kept.select(*names).unionByName(flags.select(*names)), version, touched=parts)
+        finally:
+            flags.unpersist()
 
     # -- current tables -------------------------------------------------------
 

@@ -12,42 +12,42 @@ same table as one batch job over all rows.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from rebound.operators.upsert import latest_per_key
 from rebound.sources.tables import table_path
 from rebound.sources.versioned import VersionedTable
 
 
-def month_bucket_part(month: Column, key: Column, buckets: int) -> Column:
-    """Partition value of a state row: its ISO month, then its key's bucket (``2023-03-01_b07``).
-
-    Values sort by month first, so a range of months is a range of partition values.
-    """
+def year_bucket_part(date: Column, key: Column, buckets: int) -> Column:
+    """Partition value of a state row: its year, then its key's bucket (``2023_b07``)."""
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
-    return F.concat(month.cast("string"), F.lit("_b"), F.lpad(bucket, 2, "0"))
+    return F.concat(F.year(date).cast("string"), F.lit("_b"), F.lpad(bucket, 2, "0"))
 
 
 def part_bucket(part: str) -> str:
-    """The bucket of a partition value made by ``month_bucket_part``."""
+    """The bucket of a partition value made by ``year_bucket_part``."""
     return part.rsplit("_", 1)[-1]
 
 
 def touched_partitions(rows: DataFrame, part_col: str) -> list[str]:
-    """Distinct partition values in a batch (bounded by months times line buckets, so small)."""
+    """Distinct partition values in a batch (bounded by years times key buckets, so small)."""
     return [r[0] for r in rows.select(F.col(part_col).cast("string")).distinct().collect() if r[0] is not None]
 
 
 def merge_latest(table: VersionedTable, updates: DataFrame, keys: Sequence[str],
-                 rank: Sequence[str], version: int) -> list[str]:
+                 rank: Sequence[str], version: int, writer: str | None = None) -> list[str]:
     """Upsert ``updates`` into ``table``; returns the partitions rewritten."""
     parts = touched_partitions(updates, table.partition_col)
     current = table.read_partitions(parts)
     merged = latest_per_key(current.unionByName(updates.select(*table.schema.fieldNames())), keys, rank)
-    table.replace_partitions(merged, version)
+    table.replace_partitions(merged, version, writer=writer)
     return parts
 
 
@@ -68,3 +68,57 @@ def stream_table(spark: SparkSession, root: str, name: str, schema,
         # A single file: stream its folder, filtered to that file's name.
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
+
+
+class StateStream:
+    """A stream merged into versioned tables under ``state_root``, next to its checkpoint.
+
+    ``process_batch`` of a subclass merges one micro-batch and commits ``done``, the
+    table whose versions count the batches, last.
+    """
+
+    source: str
+    source_schema: T.StructType
+    done: VersionedTable
+
+    def __init__(self, spark: SparkSession, root: str, state_root: str):
+        self.spark = spark
+        self.root = root
+        self.state_root = state_root.rstrip("/")
+        self.stream_id: str | None = None
+        self._named = threading.Event()
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        raise NotImplementedError
+
+    def is_done(self, batch_id: int) -> bool:
+        """Whether a batch was merged before; raises if another stream filled the tables.
+
+        Batches are numbered from 0 by their checkpoint. With a new checkpoint over old
+        tables, new rows would come under numbers already merged and be lost.
+        """
+        writer = self.done.writer()
+        if writer is not None and self.stream_id is not None and writer != self.stream_id:
+            raise RuntimeError(f"the tables under {self.state_root} belong to another checkpoint; use a new folder")
+        return self.done.is_committed(batch_id + 1)
+
+    def start(self, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+        """Start the stream over its source table."""
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            self._named.wait()
+            self.process_batch(batch, batch_id)
+
+        rows = stream_table(self.spark, self.root, self.source, self.source_schema, max_files_per_trigger)
+        writer = rows.writeStream.foreachBatch(run).option("checkpointLocation", f"{self.state_root}/checkpoint")
+        query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+        self.stream_id = query.id  # kept in the checkpoint, so a restart has the same
+        self._named.set()
+        return query
+
+    def run_available(self, max_files_per_trigger: int | None = None) -> None:
+        """Process everything available now, then stop."""
+        query = self.start(max_files_per_trigger, available_now=True)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()

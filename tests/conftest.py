@@ -1,10 +1,8 @@
-import datetime as dt
 import os
 import tempfile
 
 import pytest
 
-from rebound.functions.modes import MODE_COLUMNS
 from rebound.sources.tables import WIDE_DAILY_SCHEMA
 
 
@@ -28,19 +26,6 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
-def d(text):
-    return None if text is None else dt.date.fromisoformat(text)
-
-
-def wide_row(date, pairs):
-    """A wide row from a date and six (total, ratio) pairs in table order."""
-    values = [d(date)]
-    for total, ratio in pairs:
-        values.append(total)
-        values.append(None if ratio is None else __import__("decimal").Decimal(str(ratio)))
-    return tuple(values)
-
-
 @pytest.fixture
 def wide_table(spark, tmp_path):
     """Write wide rows as ``mode_ridership_daily`` under a fresh folder; returns the folder."""
@@ -52,6 +37,3 @@ def wide_table(spark, tmp_path):
         return folder
 
     return write
-
-
-MODES = [label for _, label in MODE_COLUMNS]

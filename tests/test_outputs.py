@@ -48,7 +48,7 @@ def test_failed_refresh_leaves_previous_outputs(spark, data_dir, tmp_path, monke
         refresh.refresh_recovery_report(spark, f"{data_dir}/sf0.001", out)
     after = refresh.read_output(spark, out, "anomaly_summary", schema)
     assert sorted(after.collect()) == before
-    assert VersionedTable(spark, f"{out}/anomaly_summary", schema).versions() == [1]
+    assert VersionedTable(spark, out, refresh.MANIFEST_SCHEMA).versions() == [1]
 
 
 def test_schema_check_rejects_a_retyped_column(spark, tmp_path):
@@ -57,3 +57,18 @@ def test_schema_check_rejects_a_retyped_column(spark, tmp_path):
         f"{folder}/mode_ridership_daily.parquet")
     with pytest.raises(SchemaMismatch):
         refresh.wide_table_checks(spark, folder)
+
+
+def test_refresh_that_fails_while_publishing_keeps_all_previous_outputs(spark, data_dir, tmp_path, monkeypatch):
+    root, out = f"{data_dir}/sf0.001", str(tmp_path / "report")
+    refresh.refresh_recovery_report(spark, root, out)
+    before = VersionedTable(spark, out, refresh.MANIFEST_SCHEMA).current_parts()
+
+    def broken(self, version, manifest):
+        raise OSError("made-up failure for the test")
+
+    monkeypatch.setattr(VersionedTable, "commit", broken)
+    with pytest.raises(OSError):
+        refresh.refresh_recovery_report(spark, root, out)
+    assert VersionedTable(spark, out, refresh.MANIFEST_SCHEMA).current_parts() == before
+    assert set(before) == {"wide_table_checks", *wide.ANALYSES}

@@ -1,9 +1,9 @@
-"""Feed quarantine: the broadcast of unknown line ids and the shuffle join give the same rows."""
+"""Feed quarantine: the broadcast of line ids and the shuffle join give the same rows."""
 
 import datetime as dt
 from decimal import Decimal
 
-from rebound.operators.upsert import broadcast_limit, feed_quarantine
+from rebound.operators.upsert import feed_quarantine
 from rebound.sources.tables import LINE_FEED_SCHEMA, LINES_SCHEMA
 
 T0 = dt.datetime(2023, 3, 1, 6, 0)
@@ -40,14 +40,3 @@ def test_both_join_paths_agree(spark):
     assert reasons.count("negative_total") == 1
     assert reasons.count("no_date") == 1
     assert len(reasons) == 54
-
-
-def test_broadcast_limit_reads_every_unit(spark):
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    try:
-        for text, expected in [("10485760b", 10485760), ("10m", 10 << 20), ("2g", 2 << 30), ("-1", -1),
-                               ("512", 512)]:
-            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", text)
-            assert broadcast_limit(spark) == expected
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -4,8 +4,10 @@ import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rebound.plans import lines, reports
+from rebound.sources.versioned import VersionedTable
 from rebound.streaming.feed import LineFeedStream
 from rebound.streaming.reports import ReportStream
 
@@ -80,3 +82,24 @@ def test_report_stream_equals_batch_jobs(spark, split_tables, tmp_path):
     job.run_available(max_files_per_trigger=1)
     assert same_rows(job.wide_rows(), reports.agency_daily_wide(spark, src))
     assert same_rows(job.quarantined_rows(), reports.report_line_quarantine(spark, src))
+
+
+def test_new_checkpoint_over_old_tables_is_refused(spark, split_tables, tmp_path):
+    _, root = split_tables
+    state = tmp_path / "state"
+    ReportStream(spark, root, str(state)).run_available()
+    (state / "checkpoint").rename(tmp_path / "lost")  # the checkpoint is gone, the tables are not
+    with pytest.raises(Exception, match="another checkpoint"):
+        ReportStream(spark, root, str(state)).run_available()
+
+
+def test_a_batch_reads_one_manifest_however_many_there_are(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), T.StructType([T.StructField("k", T.LongType())]))
+    for version in range(1, 6):
+        table.commit(version, {"parts": {}, "writer": str(version)})
+    for version in range(1, 5):  # older manifests are never opened, so damage to them doesn't matter
+        for part in (tmp_path / "t" / "_commits" / f"{version:012d}").glob("part-*"):
+            part.write_text("made up as damage")
+            part.with_name(f".{part.name}.crc").unlink()
+    again = VersionedTable(spark, str(tmp_path / "t"), table.schema)
+    assert (again.current_version(), again.writer()) == (5, "5")
