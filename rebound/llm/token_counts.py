@@ -146,7 +146,7 @@ def apply_edits(docs: DataFrame, tokenizer: str) -> DataFrame:
                 counted = CountedText(text or "", chars, tokens, words)
                 for e in edits if edits is not None else ():
                     if e is not None:
-                        counted.edit(e["position"] or 0, e["removed"] or 0, e["inserted"] or "")
+                        counted.edit(_whole(e["position"]), _whole(e["removed"]), e["inserted"] or "")
                 chars, tokens = counted.leaves()
                 rows.append(("".join(counted.parts), counted.tree.total[1],
                              {"chars": chars.tobytes(), "tokens": tokens.tobytes()}, counted.encoded_chars))
@@ -157,3 +157,8 @@ def apply_edits(docs: DataFrame, tokenizer: str) -> DataFrame:
     read = [c for c in ("doc_id", "text", "token_tree", "edits") if c != "token_tree" or c in docs.columns]
     return docs.select(*read).mapInPandas(
         run, f"doc_id bigint, text string, n_tokens bigint, token_tree {TREE}, encoded_chars bigint")
+
+
+def _whole(number: float | None) -> int:
+    """A number of an edit; pandas hands them over as floats, null as NaN, where any is null."""
+    return 0 if pd.isna(number) else int(number)
