@@ -52,3 +52,8 @@ def test_backtest_reports_each_mode_and_year(spark, data_dir):
     assert len(rows) == 18
     assert all(r.months > 0 for r in rows)
     assert sum(r.damped_mape_pct for r in rows) < sum(r.seasonal_naive_mape_pct for r in rows)
+
+
+def test_backtest_scores_every_month_with_riders(spark, data_dir):
+    scored = plan.forecast_backtest(spark, f"{data_dir}/sf0.01").collect()
+    assert sum(r.months for r in scored) == 6 * 12 * 3

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from rebound.sources.reports import classify_report_lines
+from rebound.sources.reports import classify_report_lines, parsed_report_rows, quarantined_report_lines
 from rebound.sources.tables import REPORT_LINES_SCHEMA
 
 
@@ -101,3 +101,18 @@ def check_lines(spark, raw_lines):
         if kind == "data":
             spark_values = (row.ride_date,) + tuple(row[c] for c in row.asDict() if c.endswith(("_total", "_pct_2019")))
             assert spark_values == values, raw
+
+
+@pytest.mark.parametrize("riders, percent, kind", [
+    ("1", "52%", "data"),
+    ("1", "1234567890123456%", "invalid"),
+    ("1", "12345678901234567890%", "invalid"),
+    ("12345678901234567890", "52%", "invalid"),
+])
+def test_numbers_too_large_for_their_column_make_a_line_invalid(spark, riders, percent, kind):
+    line = f"03/01/2023,{riders},{percent}" + "," * 10  # made up
+    rows = spark.createDataFrame([(1, 1, "f", 2, dt.datetime(2023, 3, 2), line)], REPORT_LINES_SCHEMA)
+    classified = classify_report_lines(rows)
+    assert [r.line_kind for r in classified.collect()] == [kind]
+    assert parsed_report_rows(classified).count() == (kind == "data")
+    assert quarantined_report_lines(classified).count() == (kind == "invalid")
