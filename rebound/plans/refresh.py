@@ -10,7 +10,6 @@ before it leaves the previous outputs readable.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from rebound.functions.modes import MODE_COLUMNS
 from rebound.operators import checks
 from rebound.plans import wide
 from rebound.sources.tables import WIDE_DAILY_SCHEMA, read_wide_daily, table_path
-from rebound.sources.versioned import VersionedTable, shared_folder
+from rebound.sources.versioned import VersionedTable, job_folder
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("output", T.StringType(), False),
@@ -61,9 +60,7 @@ def _published(spark: SparkSession, out_root: str) -> VersionedTable:
 
 def recovery_report_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run and publish the ten analyses under the shared folder; the manifest of outputs."""
-    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    out_root = f"{shared_folder(spark)}/recovery_report-{digest}"
-    manifest = refresh_recovery_report(spark, root, out_root)
+    manifest = refresh_recovery_report(spark, root, job_folder(spark, "recovery_report", root))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 

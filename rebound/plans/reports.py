@@ -24,6 +24,7 @@ from rebound.plans.lines import build_line_series, daily_mode_totals
 from rebound.sources.reports import (MEASURE_COLUMNS, classify_report_lines, parsed_report_rows,
                                      quarantined_report_lines)
 from rebound.sources.tables import read_report_lines
+from rebound.sources.versioned import published
 
 SERIES = ["agency_id", "mode"]
 
@@ -48,8 +49,11 @@ def parse_report_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Report lines that are neither blank, a header nor a valid data line, unchanged."""
-    return quarantined_report_lines(_classified(spark, root))
+    """Report lines that are neither blank, a header nor a valid data line, unchanged.
+
+    They are written to a table of their own, for review.
+    """
+    return published(quarantined_report_lines(_classified(spark, root)), "report_line_quarantine", root)
 
 
 def agency_daily_wide(spark: SparkSession, root: str) -> DataFrame:

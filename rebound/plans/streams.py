@@ -8,44 +8,36 @@ Run again with new source files, the same call resumes from its checkpoint.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from rebound.sources.versioned import shared_folder
+from rebound.sources.versioned import job_folder
 from rebound.streaming.feed import LineFeedStream
 from rebound.streaming.reports import ReportStream
 
 
-def _state(spark: SparkSession, name: str, root: str) -> str:
-    """State folder of one job over one input root (a checkpoint is tied to its source)."""
-    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_folder(spark)}/streams/{name}-{digest}"
-
-
 def stream_line_ridership_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The line feed read as a stream and upserted into one current row per line and day."""
-    job = LineFeedStream(spark, root, _state(spark, "line_ridership_upsert", root))
+    job = LineFeedStream(spark, root, job_folder(spark, "streams/line_ridership_upsert", root))
     job.run_available()
     return job.current_rows()
 
 
 def stream_report_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Uploaded report lines ingested as a stream into the per-agency wide daily table."""
-    job = ReportStream(spark, root, _state(spark, "report_ingest", root))
+    job = ReportStream(spark, root, job_folder(spark, "streams/report_ingest", root))
     job.run_available()
     return job.wide_rows()
 
 
 def stream_line_monthly_series(spark: SparkSession, root: str) -> DataFrame:
     """Per-line monthly riders kept current as feed rows, corrections and late rows arrive."""
-    job = LineFeedStream(spark, root, _state(spark, "line_monthly_series", root), monthly=True)
+    job = LineFeedStream(spark, root, job_folder(spark, "streams/line_monthly_series", root), monthly=True)
     job.run_available()
     return job.monthly_rows()
 
 
 def stream_line_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Per-line anomaly flags kept current as days arrive, revising the rows each new day reaches."""
-    job = LineFeedStream(spark, root, _state(spark, "line_anomalies", root), anomaly_flags=True)
+    job = LineFeedStream(spark, root, job_folder(spark, "streams/line_anomalies", root), anomaly_flags=True)
     job.run_available()
     return job.anomaly_rows()

@@ -21,6 +21,7 @@ so the table needs nothing beyond the DataFrame reader and writer.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
@@ -199,3 +200,16 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return folder.rstrip("/")
+
+
+def job_folder(spark: SparkSession, name: str, root: str) -> str:
+    """The shared folder of job ``name`` over the tables under ``root``; the same in every run."""
+    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{shared_folder(spark)}/{name}-{digest}"
+
+
+def published(df: DataFrame, name: str, root: str) -> DataFrame:
+    """Write ``df`` as the new version of job ``name``'s own table and read it back."""
+    table = VersionedTable(df.sparkSession, job_folder(df.sparkSession, name, root), df.schema)
+    table.replace(df)
+    return table.read()

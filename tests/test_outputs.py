@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import types as T
 
 from rebound.operators.checks import SchemaMismatch
-from rebound.plans import refresh, wide
+from rebound.operators.upsert import latest_feed_rows
+from rebound.plans import lines, refresh, wide
 from rebound.sources.versioned import VersionedTable
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("month", T.StringType())])
@@ -72,3 +73,14 @@ def test_refresh_that_fails_while_publishing_keeps_all_previous_outputs(spark, d
         refresh.refresh_recovery_report(spark, root, out)
     assert VersionedTable(spark, out, refresh.MANIFEST_SCHEMA).current_parts() == before
     assert set(before) == {"wide_table_checks", *wide.ANALYSES}
+
+
+def test_merging_the_feed_again_changes_no_row(spark, data_dir, tmp_path):
+    root = str(tmp_path)
+    feed = spark.read.parquet(f"{data_dir}/sf0.001/line_ridership.parquet")
+    feed.where("line_id % 2 = 0").write.parquet(f"{root}/line_ridership.parquet")
+    first = sorted(lines.line_ridership_latest(spark, root).collect())
+    assert sorted(lines.line_ridership_latest(spark, root).collect()) == first
+    feed.where("line_id % 2 = 1").write.mode("append").parquet(f"{root}/line_ridership.parquet")
+    spark.catalog.refreshByPath(root)
+    assert sorted(lines.line_ridership_latest(spark, root).collect()) == sorted(latest_feed_rows(feed).collect())
