@@ -61,7 +61,7 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Quality counts and verdict of every document by voting rules."""
+    """Quality counts of every document, and whether the voting rules keep it."""
     return quality_rules.judge_documents(read(spark, root, "documents"))
 
 
