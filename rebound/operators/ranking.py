@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rebound.sources.versioned import shared_folder
+
 # monotonically_increasing_id() puts the partition index above bit 33 and the
 # row's position within its partition below it.
 _POSITION_BITS = 33
@@ -31,8 +33,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
     with a key. Triggers one job that materializes the sorted rows under the
     context's checkpoint folder (``spark.checkpoint.dir``).
     """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    shared_folder(df.sparkSession)  # gives the context a checkpoint folder where it has none
     numbered = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint()
     located = numbered.withColumns({
         "_part": F.shiftright(F.col("_row_id"), _POSITION_BITS),

@@ -189,16 +189,15 @@ class VersionedTable:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for job state: the session's ``spark.checkpoint.dir``.
 
-    Falls back to the checkpoint directory set on the running context. Raises when
-    neither is set: job state must never land on a machine-local folder.
+    Where that is unset, the checkpoint folder of the running context, or else a new
+    folder in the warehouse: executors must all see it, so it is never a temporary
+    folder of one machine.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    context = spark.sparkContext
+    folder = (spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+              or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/jobs-{uuid.uuid4().hex}")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
