@@ -16,6 +16,10 @@ _PER_CALL = 200
 _ID_BYTES = 4
 _CUTS = (" ", "\n")
 _SEGMENT_END = re.compile(r"(?<=\S)(?=\s)")
+_WORD_END = "</w>"
+# Letters that stay one letter each in lower case, then perhaps ASCII signs but no
+# apostrophe: files that mark word ends split this into the letters and the signs.
+_PLAIN = re.compile(r"\s?[A-Za-zÀ-ÖØ-öø-įı-ſ]+([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordCachedEncoder:
@@ -38,9 +42,11 @@ class WordCachedEncoder:
         self.separator, self.separator_id = separator, self.tokenizer.token_to_id(separator)
         # Byte-level files keep a space or line end as the first byte of the word after it.
         tokens = self.tokenizer.get_vocab()
-        self.opens = np.zeros(max(tokens.values()) + 1, bool)
+        self.opens, self.closes = np.zeros((2, max(tokens.values()) + 1), bool)
         if self.tokenizer.encode(" \n", add_special_tokens=False).ids:
             self.opens[[i for t, i in tokens.items() if t[0] in "\u0120\u010a"]] = True
+        else:  # white space is dropped, and the last token of a word may be marked
+            self.closes[[i for t, i in tokens.items() if t.endswith(_WORD_END)]] = True
         self.words: dict[str, bytes | None] = {}  # None: ends in white space
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
@@ -89,21 +95,30 @@ class WordCachedEncoder:
 
     def _learn(self, new: Iterable[str]) -> None:
         """Encode new words, many to a call."""
-        known: dict[bool, list[str]] = {True: [], False: []}
+        led, plain, ends, other = [], [], [], []
+        opens, closes = self.opens.any(), self.closes.any()
         for word in new:
             if word[-1:].isspace():
                 self.words[word] = None
+            elif opens and word[:1] in _CUTS:
+                led.append(word)
+            elif closes and (found := _PLAIN.fullmatch(word)):
+                plain.append(word)
+                ends.append(2 if found[1] else 1)
             else:
-                known[word[:1] in _CUTS].append(word)
-        led, other = (known[True], known[False]) if self.opens.any() else ([], [*known[True], *known[False]])
+                other.append(word)
         if led:  # each word's first token shows where it begins
             ids = self._encoded(led, "")
             starts = np.flatnonzero(self.opens[ids])
             self._keep(led, ids, starts, np.append(starts[1:], len(ids)))
+        if plain:  # the last token of the letters, and that of the signs, show where they end
+            ids = self._encoded(plain, " ")
+            stops = np.flatnonzero(self.closes[ids])[np.cumsum(ends) - 1] + 1
+            self._keep(plain, ids, np.append(0, stops[:-1]), stops)
         if other:  # a special token stands after each word
             ids = self._encoded(other, self.separator)
-            ends = np.flatnonzero(ids == self.separator_id)
-            self._keep(other, ids, np.append(0, ends[:-1] + 1), ends)
+            stops = np.flatnonzero(ids == self.separator_id)
+            self._keep(other, ids, np.append(0, stops[:-1] + 1), stops)
 
     def _encoded(self, words: list[str], after: str) -> np.ndarray:
         runs = [after.join(words[k:k + _PER_CALL]) + after for k in range(0, len(words), _PER_CALL)]

@@ -17,7 +17,8 @@ LETTERS = " \n\t\r ab.'s12é́<>"
 def odd_texts(count=1500):
     """Texts made up to hold every mix of white space, marks and letters."""
     pick = random.Random(4)
-    texts = [None, "", " ", "\n", "a  b", "x <|endoftext|> y", "\0a b", " lead", "tail\n", "\r\n\r\nx", "naïve ΑΣ. 　x"]
+    texts = [None, "", " ", "\n", "a  b", "x <|endoftext|> y", "\0a b", " lead", "tail\n", "\r\n\r\nx", "naïve ΑΣ. 　x",
+             "İstanbul. \u0958, ſo, ŉa... it's! x</w> a,b C++ Don't. Ça, (où)?"]
     return texts + ["".join(pick.choices(LETTERS, k=pick.randrange(1, 30))) for _ in range(count)]
 
 
