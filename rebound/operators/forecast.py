@@ -1,22 +1,22 @@
 """Damped seasonal forecast of monthly ridership per series.
 
 Recovery after a disruption levels off, so a straight-line trend overshoots.
-The forecast for each calendar month of the target year starts from the same
-month of the year before (seasonal naive) and applies a damped share of the
-series' year-over-year growth: ``base * (1 + damping * (growth - 1))``, where
-``growth`` compares the base year with the year before it over the months both
-have. Daily means are forecast, then scaled by the days in the target month,
-so partial months in the history do not bias the result.
-
-Everything is a grouped aggregate over per-(series, month) partials, so the
-work is one small shuffle per step whatever the number of series.
+The forecast for each calendar month of a target year starts from the same
+month of the year before and applies a damped share of the series' growth:
+``base * (1 + damping * (growth - 1))``. ``growth`` compares the newest value of each
+calendar month with that of a year earlier, so months of the target year that have
+been observed bring the trend up to date. Daily means are forecast, then scaled by
+the days in the target month, and months count by their days with a total, so a
+month that has only begun hardly moves the trend.
+
+All target years come from one grouped aggregate over per-(series, month) partials.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebound.functions.calendar import month_start
@@ -40,47 +40,52 @@ def monthly_daily_means(long: DataFrame, keys: Sequence[str], date_col: str = "d
         quotient(F.col("_micros_sum"), F.col("_micros_n") * F.lit(MICROS // 100)).alias("avg_pct_of_2019"))
 
 
-def damped_seasonal_forecast(monthly: DataFrame, keys: Sequence[str], target_year: int,
-                             damping: float = DEFAULT_DAMPING) -> DataFrame:
-    """Forecast each calendar month of ``target_year`` from the two years before it.
+def damped_seasonal_forecast(monthly: DataFrame, keys: Sequence[str], target_years: Sequence[int],
+                             damping: float = DEFAULT_DAMPING, use_observed: bool = True) -> DataFrame:
+    """Forecast each calendar month of each of ``target_years``, next to what was observed.
 
-    ``monthly`` is the output of ``monthly_daily_means``; only its rows of the two
-    preceding years are used. Series or months without a base-year value get no
-    forecast.
+    ``monthly`` is the output of ``monthly_daily_means``; a year's forecast reads its rows
+    of that year and the two before it. Months without a value a year earlier get no forecast.
+    Without ``use_observed`` the target year's own rows don't enter the forecast, as for a
+    year that is held out. ``last_year_avg_daily_riders`` is the value a year earlier,
+    ``actual_riders``, ``actual_avg_daily_riders`` and ``actual_days`` are the month itself.
     """
-    base_year, prior_year = target_year - 1, target_year - 2
-    m = monthly.withColumns({"_year": F.year("month"), "_moy": F.month("month")})
-    base = m.where(F.col("_year") == base_year).select(
-        *keys, "_moy", F.col("avg_daily_riders").alias("_base_riders"),
-        F.col("avg_pct_of_2019").alias("_base_pct"))
-    prior = m.where(F.col("_year") == prior_year).select(
-        *keys, "_moy", F.col("avg_daily_riders").alias("_prior_riders"),
-        F.col("avg_pct_of_2019").alias("_prior_pct"))
-    growth = base.join(prior, [*keys, "_moy"]).groupBy(*keys).agg(
-        quotient(F.sum("_base_riders"), F.sum("_prior_riders")).alias("_riders_growth"),
-        quotient(F.sum("_base_pct"), F.sum("_prior_pct")).alias("_pct_growth"))
-    damp = F.lit(float(damping))
-    joined = base.join(growth, list(keys), "left")
-    riders_factor = F.lit(1.0) + damp * (F.coalesce(F.col("_riders_growth"), F.lit(1.0)) - F.lit(1.0))
-    pct_factor = F.lit(1.0) + damp * (F.coalesce(F.col("_pct_growth"), F.lit(1.0)) - F.lit(1.0))
-    month = F.make_date(F.lit(target_year), F.col("_moy"), F.lit(1))
-    daily = F.greatest(F.col("_base_riders") * riders_factor, F.lit(0.0))
-    return joined.where(F.col("_base_riders").isNotNull()).select(
+    # A month serves the forecasts of its own year and of the next two.
+    spread = monthly.withColumn("_ago", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2)))).withColumns(
+        {"_year": F.year("month") + F.col("_ago"), "_moy": F.month("month")}).where(F.col("_year").isin(*target_years))
+    own = F.struct("riders", "days", "avg_daily_riders", "avg_pct_of_2019")
+    months = spread.groupBy(*keys, "_year", "_moy").agg(
+        *[F.max(F.when(F.col("_ago") == ago, own)).alias(name) for ago, name in enumerate(("_now", "_base", "_prior"))])
+    seen = F.lit(use_observed) & F.col("_now.avg_daily_riders").isNotNull()
+    months = months.withColumns({"_newer": F.when(seen, F.col("_now")).otherwise(F.col("_base")),
+                                 "_older": F.when(seen, F.col("_base")).otherwise(F.col("_prior"))})
+
+    def factor(measure: str) -> Column:
+        newer, older, days = F.col(f"_newer.{measure}"), F.col(f"_older.{measure}"), F.col("_newer.days")
+        year = Window.partitionBy(*keys, "_year")
+        both = newer.isNotNull() & older.isNotNull()
+        growth = quotient(F.sum(F.when(both, newer * days)).over(year), F.sum(F.when(both, older * days)).over(year))
+        return 1 + F.lit(float(damping)) * (F.coalesce(growth, F.lit(1.0)) - 1)
+
+    month = F.make_date("_year", "_moy", F.lit(1))
+    grown = months.withColumns({"_riders": factor("avg_daily_riders"), "_pct": factor("avg_pct_of_2019")})
+    daily = F.greatest(F.col("_base.avg_daily_riders") * F.col("_riders"), F.lit(0.0))
+    return grown.where(F.col("_base.avg_daily_riders").isNotNull()).select(
         month.alias("month"), *keys,
         F.round(daily * F.dayofmonth(F.last_day(month))).cast("long").alias("forecast_riders"),
         daily.alias("forecast_avg_daily_riders"),
-        (F.col("_base_pct") * pct_factor).alias("forecast_pct_of_2019"))
+        (F.col("_base.avg_pct_of_2019") * F.col("_pct")).alias("forecast_pct_of_2019"),
+        F.col("_base.avg_daily_riders").alias("last_year_avg_daily_riders"),
+        F.col("_now.riders").alias("actual_riders"), F.col("_now.avg_daily_riders").alias("actual_avg_daily_riders"),
+        F.col("_now.days").alias("actual_days"))
 
 
-def mean_absolute_percentage_error(forecast: DataFrame, actual: DataFrame, keys: Sequence[str],
-                                   by: Sequence[str] = ()) -> DataFrame:
-    """Mean of ``|forecast - actual| / actual`` in percent per ``by``, of mean daily riders.
+def mean_absolute_percentage_error(predicted: str) -> Column:
+    """Mean of ``|predicted - actual| / actual`` in percent over forecast rows, an aggregate.
 
-    Each month counts by its days with a total, so a month with gaps or repeated days
-    still takes part.
+    Compares column ``predicted`` with the actual mean daily riders. Each month counts by
+    its days with a total, so a month with gaps or repeated days still takes part.
     """
-    joined = forecast.join(actual.select(*keys, "month", F.col("avg_daily_riders").alias("_actual"),
-                                         F.col("days").alias("_days")), [*keys, "month"])
-    error = F.abs(F.col("forecast_avg_daily_riders") - F.col("_actual")) / F.col("_actual")
-    return joined.where(F.col("_actual") > 0).groupBy(*by).agg(
-        (F.sum(error * F.col("_days")) / F.sum("_days") * 100).alias("mape_pct"), F.count(F.lit(1)).alias("months"))
+    actual, days = F.col("actual_avg_daily_riders"), F.col("actual_days")
+    error = F.when(actual > 0, F.abs(F.col(predicted) - actual) / actual)
+    return F.sum(error * days) / F.sum(F.when(actual > 0, days)) * 100

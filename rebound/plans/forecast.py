@@ -1,8 +1,8 @@
 """Forecast of 2026 monthly ridership per mode, from the wide daily table.
 
 The monthly series of the wide table feeds a damped seasonal forecast (see
-``rebound.operators.forecast``). Months of the target year already observed
-carry their actual riders next to the forecast, for monitoring.
+``rebound.operators.forecast``). Months of the target year already observed update
+the trend and carry their actual riders next to the forecast, for monitoring.
 """
 
 from __future__ import annotations
@@ -23,11 +23,8 @@ def mode_monthly_means(spark: SparkSession, root: str) -> DataFrame:
 def recovery_forecast(spark: SparkSession, root: str, target_year: int = TARGET_YEAR,
                       damping: float = forecast.DEFAULT_DAMPING) -> DataFrame:
     """Forecast riders and percent of 2019 per mode for each month of ``target_year``."""
-    monthly = mode_monthly_means(spark, root)
-    predicted = forecast.damped_seasonal_forecast(monthly, ["mode"], target_year, damping)
-    actual = monthly.where(F.year("month") == target_year).select(
-        "mode", "month", F.col("riders").alias("actual_riders"))
-    return predicted.join(actual, ["mode", "month"], "left").select(
+    predicted = forecast.damped_seasonal_forecast(mode_monthly_means(spark, root), ["mode"], [target_year], damping)
+    return predicted.select(
         "month", "mode", "forecast_riders", "forecast_avg_daily_riders", "forecast_pct_of_2019", "actual_riders")
 
 
@@ -44,17 +41,10 @@ def forecast_backtest(spark: SparkSession, root: str, years: tuple[int, ...] = (
     the plain seasonal-naive one (last year's same month), weighted by observed
     days, so the damping can be assessed on the data itself.
     """
-    monthly = mode_monthly_means(spark, root)
-    out = None
-    for year in years:
-        train = monthly.where(F.year("month") < year)
-        actual = monthly.where(F.year("month") == year)
-        damped = forecast.mean_absolute_percentage_error(
-            forecast.damped_seasonal_forecast(train, ["mode"], year, damping), actual, ["mode"], ["mode"])
-        naive = forecast.mean_absolute_percentage_error(
-            forecast.damped_seasonal_forecast(train, ["mode"], year, 0.0), actual, ["mode"], ["mode"])
-        scored = damped.select("mode", "months", F.col("mape_pct").alias("damped_mape_pct")).join(
-            naive.select("mode", F.col("mape_pct").alias("seasonal_naive_mape_pct")), "mode").select(
-            F.lit(year).alias("held_out_year"), "mode", "months", "damped_mape_pct", "seasonal_naive_mape_pct")
-        out = scored if out is None else out.unionByName(scored)
-    return out
+    held_out = forecast.damped_seasonal_forecast(
+        mode_monthly_means(spark, root), ["mode"], years, damping, use_observed=False)
+    scored = held_out.where("actual_avg_daily_riders > 0").groupBy(F.year("month").alias("held_out_year"), "mode")
+    return scored.agg(
+        F.count(F.lit(1)).alias("months"),
+        forecast.mean_absolute_percentage_error("forecast_avg_daily_riders").alias("damped_mape_pct"),
+        forecast.mean_absolute_percentage_error("last_year_avg_daily_riders").alias("seasonal_naive_mape_pct"))
