@@ -69,7 +69,7 @@ def test_coded_integers_come_back(highest, count):
 def test_token_files_hold_every_id_in_order(spark, documents, tokenizer_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "RUN_IDS", 50)
     path, texts = f"{tokenizer_dir}/byte_bpe_50k.json", odd_texts(300)
-    rows = [(7 * k % 311, t) for k, t in enumerate(texts)]
+    rows = [(7 * k % 313, t) for k, t in enumerate(texts)]
     token_files.write_token_files(documents(rows).repartition(5), path, str(tmp_path / "ids"))
     got = token_files.read_documents(spark, str(tmp_path / "ids")).orderBy("start").collect()
     whole, start = Tokenizer.from_file(path), 0
