@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -11,28 +12,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose content is never part of an article's text.
-DROPPED = frozenset("script style noscript template iframe object svg canvas video audio select button form "
-                    "nav footer aside menu dialog head".split())
+DROPPED = frozenset("script style noscript template iframe object svg canvas video audio select button "
+                    "nav footer aside menu dialog head title".split())
+# What a page's head may hold; anything else begins the body, whether or not the head was closed.
+IN_HEAD = frozenset("base link meta title script style noscript template head".split())
 # Elements that begin and end a block of text.
-BLOCKS = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 "
-                   "h6 header hgroup html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
+BLOCKS = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 "
+                   "h5 h6 header hgroup html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 # A new one of the first kind ends an open one of the second kind.
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
-# Words in a class, id or role that mark page furniture.
+# Words in a class, id or role that mark page furniture. In a class or id they may also tell of
+# something beside or inside the element, as in "has-sidebar".
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banners?|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
     r"gdpr|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|popup|promos?|promoted|related|replies|respond|"
     r"share|sharing|sidebars?|social|sponsor(?:ed|s)?|subscribe|toolbar|widgets?|alert|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+# Furniture that often holds more text than the article.
+OTHERS_TEXT = re.compile(r"comment|disqus|repl(?:y|ies)|respond|related|promoted|sponsor", re.I)
+#: Unlinked characters of a block that is a paragraph of running text, at least.
+RUNNING = 80
 _SPACE = re.compile(r"\s+")
 
 
 class Node:
     """An element with the blocks of text that lie directly in it."""
 
-    __slots__ = ("tag", "parent", "dropped", "score", "text", "links", "order")
+    __slots__ = ("tag", "parent", "dropped", "mark", "score", "text", "links", "order")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool, order: int):
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, order: int, mark: str = ""):
         self.tag, self.parent, self.dropped, self.order = tag, parent, dropped, order
+        self.mark = mark  # "weak" or "strong" if it may be furniture
         self.score = 0.0
         self.text = self.links = 0  # characters below it, and those of them in links
 
@@ -51,6 +60,8 @@ class PageTree(HTMLParser):
         self._in_link = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close("head")
         if tag in BLOCKS:
             self.end_block()
             if self.open[-1].tag == "p":  # a paragraph ends where another block begins
@@ -66,21 +77,29 @@ class PageTree(HTMLParser):
                 self._text.append(" ")
             return
         parent = self.open[-1]
-        node = Node(tag, parent, parent.dropped or tag in DROPPED or self._is_furniture(tag, attrs), len(self.nodes))
+        marks = {name: value or "" for name, value in attrs}
+        dropped = parent.dropped or tag in DROPPED or self._is_furniture(tag, marks)
+        node = Node(tag, parent, dropped, len(self.nodes), self._mark(tag, marks))
         self.nodes.append(node)
         self.open.append(node)
 
-    def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        """Whether the element is marked as something else than the article."""
+    def _is_furniture(self, tag: str, marks: dict[str, str]) -> bool:
+        """Whether the element is certainly something else than the article."""
         if tag in ("html", "body", "article", "main"):
             return False
         if tag == "header" and all(n.tag not in ("article", "main") for n in self.open):
             return True
-        marks = dict(attrs)
-        if "hidden" in marks or marks.get("aria-hidden") == "true":
-            return True
-        named = " ".join(marks.get(k) or "" for k in ("class", "id", "role"))
-        return bool(named.strip() and FURNITURE.search(named))
+        return "hidden" in marks or marks.get("aria-hidden") == "true" or bool(FURNITURE.search(marks.get("role", "")))
+
+    @staticmethod
+    def _mark(tag: str, marks: dict[str, str]) -> str:
+        """How strongly the element's class and id speak for furniture; a form may also be the frame of the page."""
+        if tag in ("html", "body", "article", "main"):
+            return ""
+        names = [n for k in ("class", "id") for n in marks.get(k, "").split() if FURNITURE.search(n)]
+        if tag == "form" or any(FURNITURE.fullmatch(n) or OTHERS_TEXT.search(n) for n in names):
+            return "strong"
+        return "weak" if names else ""
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -97,6 +116,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self._close("head")
         if not self.open[-1].dropped:
             self._text.append(data)
             if self._in_link:
@@ -116,6 +137,37 @@ def link_density(node: Node) -> float:
     return node.links / node.text if node.text else 0.0
 
 
+def without_furniture(blocks: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
+    """The blocks outside elements whose class or id marks furniture.
+
+    An element that holds most of the page's unlinked text is the article's frame and
+    stays, whatever its name; only the furniture inside it goes. Where a page has text
+    in a ``main`` element, or else in ``article`` elements, just that text counts.
+    Comments, related pages and forms can outweigh a short article, so they stay only if
+    no running text lies outside them.
+    """
+    marked = [[n for n in _up(node) if n.mark] for node, _, _ in blocks]
+    if not any(marked):
+        return blocks
+    tags = [{n.tag for n in _up(node)} if len(text) > linked else set() for node, text, linked in blocks]
+    core = next((tag for tag in ("main", "article") if any(tag in t for t in tags)), "")
+    size, running = Counter(), Counter()  # of each marked element, and under None of the page
+    for (_, text, linked), around, t in zip(blocks, marked, tags):
+        if core in t:
+            for n in (None, *around):
+                size[n] += len(text) - linked
+                running[n] += len(text) - linked >= RUNNING
+    furniture = set()
+    for node in sorted({n for around in marked for n in around}, key=lambda n: (size[n], -n.order)):  # inner ones first
+        if 2 * size[node] > size[None] and (node.mark == "weak" or running[node] == running[None]):
+            continue
+        furniture.add(node)
+        for outer in (None, *(n for n in _up(node.parent) if n.mark)):
+            size[outer] -= size[node]
+            running[outer] -= running[node]
+    return [block for block, around in zip(blocks, marked) if furniture.isdisjoint(around)]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks of text in page order, with an empty line between them.
 
@@ -125,15 +177,17 @@ def main_text(html: str | None) -> str:
     points is kept whole, and so are its siblings that score a fifth of it or, having
     few points of their own, hold running text. Menus, headers, footers, sidebars,
     notices, adverts, forms, scripts, styles and comments are left out wherever they
-    are. White space in a block becomes one space. A page without text gives "".
+    are, unless an element named like one frames the article (``without_furniture``).
+    White space in a block becomes one space. A page without text gives "".
     """
     page = PageTree()
     page.feed(html or "")
     page.close()
     page.end_block()
-    if not page.blocks:
+    blocks = without_furniture(page.blocks)
+    if not blocks:
         return ""
-    for node, text, linked in page.blocks:
+    for node, text, linked in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         container = node.parent if node.tag in ("p", "pre", "td", "blockquote", "h1", "h2", "h3") and node.parent else node
         for share in (1, 1 / 2, 1 / 3, 1 / 4):
@@ -153,7 +207,7 @@ def main_text(html: str | None) -> str:
             running = node.tag in ("p", "h1", "h2", "h3", "blockquote", "pre") and link_density(node) < 0.25
             if running or node.score >= max(3, best.score / 5):
                 kept.add(node)
-    return "\n\n".join(text for node, text, _ in page.blocks if any(n in kept for n in _up(node)))
+    return "\n\n".join(text for node, text, _ in blocks if any(n in kept for n in _up(node)))
 
 
 def _up(node: Node | None) -> Iterator[Node]:

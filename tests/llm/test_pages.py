@@ -43,6 +43,18 @@ TEXT = "Title\n\nFirst, with some words & more.\n\nSecond, bold, link."
     (f"<article>{ARTICLE}", TEXT),  # cut off
     ("<ul><li><a href=1>one</a><li><a href=2>two</a></ul><div><p>The only, real, sentence of this page.</p></div>",
      "The only, real, sentence of this page."),
+    # Frames named after the furniture beside the article.
+    (f"<div class='content-sidebar-wrap'><article>{ARTICLE}</article><div class=sidebar><p>Other, things</p></div></div>", TEXT),
+    (f"<main><div class=has-sidebar>{ARTICLE}<div class=related><p>More, here</p></div></div></main>", TEXT),
+    (f"<div id=page class=no-sidebar><div class=with-menu>{ARTICLE}</div></div><div class=widget>Hi</div>", TEXT),
+    (f"<form id=page><div class=search>Find</div><main>{ARTICLE}</main></form>", TEXT),
+    # Comments longer than the article.
+    (f"<article><p>{'A short article. ' * 6}</p><div class=post-comments>{'<p>I, for one, agree.</p>' * 40}</div></article>",
+     ("A short article. " * 6).strip()),
+    # A head without its end.
+    (f"<html><head><title>Name</title><meta charset=utf-8><body>{ARTICLE}</body></html>", TEXT),
+    (f"<head><title>Name</title><style>p{{}}</style><div>{ARTICLE}</div>", TEXT),
+    ("<head><title>Name</title>just text", "just text"),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
