@@ -174,8 +174,8 @@ def main_text(html: str | None) -> str:
     Every block gives its container points for its length and commas, half of them go
     to the next container, a third and a quarter to the two after that. An element's
     points are discounted by the share of its text in links. The element with most
-    points is kept whole, and so are its siblings that score a fifth of it or, having
-    few points of their own, hold running text. Menus, headers, footers, sidebars,
+    points, or the ``article`` around it, is kept whole, and so are its siblings that
+    score a fifth of it or, having few points of their own, hold a heading or running text. Menus, headers, footers, sidebars,
     notices, adverts, forms, scripts, styles and comments are left out wherever they
     are, unless an element named like one frames the article (``without_furniture``).
     White space in a block becomes one space. A page without text gives "".
@@ -199,12 +199,11 @@ def main_text(html: str | None) -> str:
     for node in page.nodes:
         node.score *= 1 - link_density(node)
     best = max(page.nodes, key=lambda n: (n.score, -n.order))
-    article = next((n for n in _up(best) if n.tag == "article"), None)
-    best = article or best
+    best = next((n for n in _up(best) if n.tag == "article"), best)
     kept = {best}
     for node in page.nodes:
-        if node.parent is best.parent and node is not best and best.parent and article is None:
-            running = node.tag in ("p", "h1", "h2", "h3", "blockquote", "pre") and link_density(node) < 0.25
+        if node.parent is best.parent and node is not best and best.parent:
+            running = node.tag in ("p", "h1", "h2", "h3", "header", "hgroup", "blockquote", "pre") and link_density(node) < 0.25
             if running or node.score >= max(3, best.score / 5):
                 kept.add(node)
     return "\n\n".join(text for node, text, _ in blocks if any(n in kept for n in _up(node)))

@@ -30,6 +30,8 @@ def test_no_pages(spark, tmp_path):
 
 ARTICLE = "<h1>Title</h1><p>First, with  some\nwords &amp; more.<p>Second, <b>bold</b>, <a href=x>link</a>.</p>"
 TEXT = "Title\n\nFirst, with some words & more.\n\nSecond, bold, link."
+PART = "A paragraph, one of several, of a text in parts."
+LONG = f"<p>{PART}</p>"
 
 
 @pytest.mark.parametrize("html, text", [
@@ -43,6 +45,11 @@ TEXT = "Title\n\nFirst, with some words & more.\n\nSecond, bold, link."
     (f"<article>{ARTICLE}", TEXT),  # cut off
     ("<ul><li><a href=1>one</a><li><a href=2>two</a></ul><div><p>The only, real, sentence of this page.</p></div>",
      "The only, real, sentence of this page."),
+    # Parts of the text beside the article element.
+    (f"<main><h1>Title</h1><p>A lead.</p><article>{LONG * 6}</article><ul><li><a href=1>Next page</a></ul></main>",
+     "\n\n".join(["Title", "A lead."] + [PART] * 6)),
+    (f"<main><header><h1>Title</h1></header><article>{LONG * 6}</article><article>{LONG * 2}</article>"
+     f"<article><a href=1>{PART}</a></article></main>", "\n\n".join(["Title"] + [PART] * 8)),
     # Frames named after the furniture beside the article.
     (f"<div class='content-sidebar-wrap'><article>{ARTICLE}</article><div class=sidebar><p>Other, things</p></div></div>", TEXT),
     (f"<main><div class=has-sidebar>{ARTICLE}<div class=related><p>More, here</p></div></div></main>", TEXT),
