@@ -56,11 +56,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Of rows that repeat that id, one stays. Rows without an id are in no group and all stay.
+    Different texts under one id are different documents; of rows that repeat both, one
+    stays. Rows without an id are in no group and all stay.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, max_distance=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    keyed = docs.where("doc_id is not null").withColumn("document_key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(keyed.select(F.col("document_key").alias("doc_id"), "text"), shingle=3, max_distance=2)
+    group_of = groups.groupBy(F.col("doc_id").alias("document_key")).agg(F.min("component_id").alias("component_id"))
+    ids = keyed.groupBy("document_key").agg(F.min("doc_id").alias("doc_id"))
+    first = ids.join(group_of, "document_key").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "document_key"))["document_key"].alias("document_key"))
+    kept = keyed.join(first, "document_key", "left_semi").dropDuplicates(["document_key"])
+    return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 @in_small_batches

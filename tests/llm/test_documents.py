@@ -172,6 +172,13 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, data_dir):
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {r.doc_id for r in docs.collect()}
 
 
+def test_different_texts_under_one_id_stay(spark, documents):
+    one, other, third = (article(random.Random(k)) for k in (11, 12, 13))
+    rows = [(3, one), (3, one), (3, other), (5, one), (7, other), (2, third), (3, third), (None, one)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(rows), "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(3, one), (3, other), (2, third), (None, one)])
+
+
 def test_pipeline_without_documents(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{root}/documents.parquet").limit(0)
