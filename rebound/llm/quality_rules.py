@@ -22,14 +22,15 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
 # Each rule: the condition for a vote against the document, then that for a vote for it.
-# Where neither holds the rule abstains.
+# Where neither holds the rule abstains. The longer a text, the fewer of its words are new: from
+# 2,000 words on, the least vocabulary grows with the square root of the length.
 RULES = {
     "symbols": ("n_symbols * 10 > n_words", "n_symbols * 100 <= n_words"),
     "capitals": ("n_capitals * 10 > word_chars * 3", "n_capitals * 10 < word_chars"),
     "shouting": ("n_exclamations * 5 > n_words", "n_exclamations * 20 <= n_words"),
     "repeated_phrases": ("n_repeat_words * 4 > n_words", "n_repeat_words * 10 <= n_words"),
     "repeated_lines": ("n_dup_lines * 3 > n_lines", "n_dup_lines = 0 and n_lines > 1"),
-    "vocabulary": ("n_distinct_words * 10 < n_words * 3 and n_words < 2000", "n_distinct_words * 2 > n_words"),
+    "vocabulary": ("n_distinct_words * 10 < n_words * 3 and n_distinct_words * n_distinct_words < n_words * 180", "n_distinct_words * 2 > n_words"),
     "word_length": ("word_chars < n_words * 3 or word_chars > n_words * 9", "word_chars between n_words * 4 and n_words * 8"),
 }
 MOST_ROUNDS = 25

@@ -97,6 +97,14 @@ def test_rule_counts(spark, documents):
     assert {r.doc_id: tuple(r[c] for c in quality_rules.COUNTS) for r in got} == {k: counts_by_hand(t) for k, t in enumerate(texts)}
 
 
+def test_vocabulary_counts_at_any_length(spark, documents):
+    pick = random.Random(14)
+    rows = [(n, " ".join(pick.choices([f"w{k}" for k in range(300)], k=n))) for n in (1_900, 2_100, 40_000)]
+    rows.append((20_000, " ".join(f"w{k % 4_000}" for k in range(20_000))))  # as many as in a long book chapter
+    got = quality_rules.with_votes(quality_rules.with_counts(documents(rows))).collect()
+    assert {r.doc_id: r.vote_vocabulary for r in got} == {1_900: 0, 2_100: 0, 40_000: 0, 20_000: None}
+
+
 def test_rules_reject_a_fault_that_only_one_of_them_sees(spark, documents):
     pick = random.Random(4)
     rows = [(k, article(pick) if k % 10 else article(pick).replace(" ", " | ")) for k in range(300)] + [(300, None), (301, "too short")]
