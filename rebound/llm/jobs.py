@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rebound.llm import (
     decontamination,
     html_text,
+    lexical_search,
     packing,
     quality_classifier,
     quality_rules,
@@ -78,3 +79,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """The quality of every document by the classifier."""
     return quality_classifier.score_documents(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that best match each benchmark item."""
+    return lexical_search.best_documents(read(spark, root, "documents"), read(spark, root, "benchmark"))
