@@ -171,17 +171,17 @@ def read_conversations(trees: DataFrame, tokenizer: str) -> DataFrame:
         decode = encoder(tokenizer).tokenizer.decode_batch
         kinds = pa.schema([("conv_id", pa.int64()), ("turns", pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))),
                            ("loss_text", pa.string()), ("formatted_chars", pa.int64())])
-        for row in (row for batch in batches for k in range(batch.num_rows) for row in batch.slice(k, 1).to_pylist()):
-            ids, turns = row["input_ids"], row["turns"]
-
-            def texts(spans: list[tuple[int, int]]) -> list[str]:
-                return decode([ids[a:b] for a, b in spans], skip_special_tokens=False)
-
-            said = [unescape(t) for t in texts([(t["text_start"], t["text_end"]) for t in turns])]
-            sizes = [len(t) for t in texts([(t["start"], t["end"]) for t in turns])]
-            learnt = {s["start"]: s["end"] for s in row["loss_spans"]}
-            under_loss = dict(zip(learnt, map(unescape, texts(list(learnt.items())))))
-            for some in batched(row["conversations"], 100):
+        for tokens, turns, losses, conversations in (row for batch in batches for row in zip(
+                batch["input_ids"], *(batch[name].to_pylist() for name in ("turns", "loss_spans", "conversations")))):
+            ids = tokens.values.to_numpy()
+            spans = {(t[a], t[b]) for t in turns for a, b in (("start", "text_start"), ("text_start", "text_end"), ("text_end", "end"))}
+            spans = sorted(spans | {(s["start"], s["end"]) for s in losses})
+            text = dict(zip(spans, decode([ids[a:b].tolist() for a, b in spans], skip_special_tokens=False)))
+            said = [unescape(text[t["text_start"], t["text_end"]]) for t in turns]
+            sizes = [len(text[t["start"], t["text_start"]]) + len(text[t["text_start"], t["text_end"]]) + len(text[t["text_end"], t["end"]])
+                     for t in turns]
+            learnt = {s["start"]: unescape(text[s["start"], s["end"]]) for s in losses}
+            for some in batched(conversations, 100):
                 out = []
                 for conversation in some:
                     path, k = [], conversation["last_turn"]
@@ -190,7 +190,7 @@ def read_conversations(trees: DataFrame, tokenizer: str) -> DataFrame:
                         k = turns[k]["parent"]
                     path.reverse()
                     out.append({"conv_id": conversation["conv_id"], "turns": [{"role": turns[k]["role"], "text": said[k]} for k in path],
-                                "loss_text": "".join(under_loss.get(turns[k]["text_start"], "") for k in path),
+                                "loss_text": "".join(learnt.get(turns[k]["text_start"], "") for k in path),
                                 "formatted_chars": sum(sizes[k] for k in path)})
                 yield pa.RecordBatch.from_pylist(out, kinds)
 
