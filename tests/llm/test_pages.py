@@ -1,6 +1,7 @@
 """WARC archives by exact round trip; page text on small pages made up for the test."""
 
 import hashlib
+import time
 
 import pytest
 
@@ -62,11 +63,41 @@ LONG = f"<p>{PART}</p>"
     (f"<html><head><title>Name</title><meta charset=utf-8><body>{ARTICLE}</body></html>", TEXT),
     (f"<head><title>Name</title><style>p{{}}</style><div>{ARTICLE}</div>", TEXT),
     ("<head><title>Name</title>just text", "just text"),
+    # Headings and sections named after their own text.
+    *[(f"<article><h1>A</h1>{LONG}<h2 id={name}>Part</h2>{LONG}</article>", f"A\n\n{PART}\n\nPart\n\n{PART}")
+      for name in ("social-impact", "search-and-rescue", "notices", "comments", "related")],
+    *[(f"<article>{LONG}<section id={name}><h2>Part</h2>{LONG}</section></article>", f"{PART}\n\nPart\n\n{PART}")
+      for name in ("related-work", "social-impact", "menu-of-the-day", "cookieRecipes")],
+    # Short ends and lists beside the container with most text.
+    (f"<div id=text><div>{LONG * 9}</div><p>The end.</p></div>", "\n\n".join([PART] * 9 + ["The end."])),
+    (f"<body><div>{LONG * 9}</div><ul><li>Salt<li>Oil</ul><p>The end.</p></body>", "\n\n".join([PART] * 9 + ["Salt", "Oil", "The end."])),
+    (f"<div id=text><h2>Start</h2><p>Short.</p><div><h2>More of it</h2>{LONG * 9}</div><h2>Last</h2><div>The end.</div></div>",
+     "\n\n".join(["Start", "Short.", "More of it"] + [PART] * 9 + ["Last", "The end."])),
+    # What stands beside an article but isn't part of it.
+    *[(f"<body>{before}<article>{ARTICLE}</article>{after}</body>", TEXT) for before, after in (
+        ("<h1>The Daily Name</h1>", ""), ("<div>The Daily Name</div>", ""), ("<p class=site-title>The Daily Name.</p>", ""),
+        ("", "<h2>More stories</h2><ul><li><a href=1>One, two.</a><li><a href=2>Three.</a></ul>"), ("", "<h2>More stories</h2>"),
+        ("", "<p>\u00a9 2024 The Daily Name.</p>"), ("", "<div>Copyright The Daily Name. All rights reserved.</div>"),
+        ("", "<ol class=commentlist><li><p>I, for one, agree, fully, with all of it.</p></ol>"),
+        ("", "<div id=commentsSection><p>I, for one, agree, fully, with all of it.</p></div>"))],
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+def test_time_follows_the_size_of_the_page():
+    """Deeply nested elements with names of furniture, and ends without starts."""
+
+    def seconds(depth):
+        html = "<div class=menu><p>Some words, here.</p>" * depth + "</section>" * depth
+        start = time.process_time()
+        html_text.main_text(html)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(20_000) < 40 * seconds(2_000) + 0.1
+
+
 def test_extraction_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, "u", f"<article>{ARTICLE}</article>"), (1, "u", None), (None, None, "é")], PAGES)
     got = html_text.extract_main_text(pages).collect()
