@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -13,8 +14,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Items per index. A larger benchmark is searched in several passes, one index each,
-#: so what travels to the tasks stays small.
+from rebound.llm.shared import stored
+
+#: Items per index, about. A larger benchmark is searched in several passes, one index each,
+#: so what the driver and the tasks hold stays small.
 INDEX_ITEMS = 20_000
 #: Items per block of the index.
 BLOCK = 16
@@ -60,33 +63,41 @@ class Hit(NamedTuple):
     answer_overlap: float
 
 
+class WordStatistics(NamedTuple):
+    """Of a whole benchmark: its items with words, their mean and greatest length, and how many items hold a word."""
+
+    items: int
+    mean_length: float
+    longest: int
+    holding: dict[str, int]  # for the words at hand
+
+
 class BenchmarkIndex:
     """An inverted index of benchmark items with the greatest score of each term in each block.
 
     A term's BM25 weight in an item is divided by the item's score with itself: a text
-    that holds all of an item's words scores 1, whatever the item's length.
+    that holds all of an item's words scores 1, whatever the item's length. The index may hold
+    a part of the benchmark; word rarity and lengths are always the whole one's.
     """
 
-    def __init__(self, items: list[tuple[int, str | None]]):
+    def __init__(self, items: list[tuple[int, str | None]], known: WordStatistics):
         usable = sorted((i, t) for i, t in items if i is not None and words_of(t))
         self.ids = [i for i, _ in usable]
         self.parts = [question_and_answer(t) for _, t in usable]
         self.numbers: dict[str, int] = {}
         postings: dict[int, list[tuple[int, float]]] = {}
-        lengths = [len(q) + len(a) for q, a in self.parts]
-        self.longest = max(lengths, default=0)
-        average = sum(lengths) / max(1, len(lengths))
+        self.longest = known.longest
         for item, (question, answer) in enumerate(self.parts):
             words = question + answer
             for word in sorted(set(words)):
                 n = words.count(word)
-                weight = n * (_K1 + 1) / (n + _K1 * (1 - _B + _B * len(words) / average))
+                weight = n * (_K1 + 1) / (n + _K1 * (1 - _B + _B * len(words) / known.mean_length))
                 postings.setdefault(self.numbers.setdefault(word, len(self.numbers)), []).append((item, weight))
         own = np.zeros(len(usable))
         self.items, self.weights, starts = [], [], [0]
-        for term in range(len(self.numbers)):
-            found = postings[term]
-            rarity = np.log(1 + (len(usable) - len(found) + 0.5) / (len(found) + 0.5))
+        for word, term in self.numbers.items():
+            found, holding = postings[term], known.holding[word]
+            rarity = np.log(1 + (known.items - holding + 0.5) / (holding + 0.5))
             self.items += [i for i, _ in found]
             self.weights += [w * rarity for _, w in found]
             starts.append(len(self.items))
@@ -151,12 +162,39 @@ class BenchmarkIndex:
         return len(asked & found) / len(asked), len(answered & set(passage)) / len(answered) if answered else 1.0
 
 
-def build_indexes(benchmark: DataFrame) -> list[BenchmarkIndex]:
-    """Indexes of at most about ``INDEX_ITEMS`` items each that together cover ``benchmark``."""
-    items = benchmark.where("item_id is not null").select("item_id", "text")
+def benchmark_indexes(benchmark: DataFrame) -> tuple[int, Iterator[BenchmarkIndex]]:
+    """The number of indexes that together cover ``benchmark``, and these, each built when it is asked for."""
+    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     parts = -(-items.count() // INDEX_ITEMS)
-    part = F.pmod(F.xxhash64("item_id"), F.lit(max(1, parts)))
-    return [BenchmarkIndex([tuple(r) for r in items.where(part == k).collect()]) for k in range(parts)]
+    part = F.pmod(F.xxhash64("item_id"), F.lit(max(1, parts))).alias("part")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Items by word and part; under a null word their number and, as ``words`` and ``longest``, their lengths."""
+        for batch in batches:
+            for number, texts in batch.groupby("part")["text"]:
+                found = [w for w in map(words_of, texts) if w]
+                counts = Counter(w for words in found for w in set(words))
+                none = [0] * len(counts)
+                yield pd.DataFrame({"part": number, "word": [*counts, None], "items": [*counts.values(), len(found)],
+                                    "words": [*none, sum(map(len, found))],
+                                    "longest": [*none, max(map(len, found), default=0)]}).astype({"word": object})
+
+    def build() -> Iterator[BenchmarkIndex]:
+        counted = items.select(part, "text").mapInPandas(count, "part bigint, word string, items bigint, words bigint, longest bigint")
+        if parts > 1:
+            counted = stored(counted, "benchmark-words")
+        totals = counted.groupBy("word").agg(F.sum("items").alias("items"), F.sum("words").alias("words"),
+                                             F.max("longest").alias("longest"))
+        whole = totals.where("word is null").first()
+        if not whole or not whole["items"]:
+            return
+        for number in range(parts):
+            words = counted.where(F.col("part") == number).select("word").distinct()
+            holding = {r["word"]: r["items"] for r in totals.join(words, "word").collect()}
+            yield BenchmarkIndex([tuple(r) for r in items.where(part == number).collect()],
+                                 WordStatistics(whole["items"], whole["words"] / whole["items"], whole["longest"], holding))
+
+    return parts, build()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -165,8 +203,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``. All
     passages of all texts are searched. Items are compared by words in lower case; at
     least ``LEAST_OVERLAP`` of the question's five-word runs and of the answer's words
-    must lie in one passage. Null and empty texts hold nothing, items without words
-    are in nothing. ``position`` is the passage's first word.
+    must lie in one passage. Null and empty texts hold nothing, items without an id or
+    words are in nothing. Equal benchmark rows are one item; repeated documents each have
+    their own rows. ``position`` is the passage's first word. How a benchmark is split into
+    indexes changes no score. With several, each one's finds are written before the next is built.
     """
 
     def searched(index: BenchmarkIndex) -> DataFrame:
@@ -177,16 +217,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 rows = [(doc_id, *hit) for doc_id, text in zip(batch["doc_id"], batch["text"]) for hit in shared.value.hits(text)]
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in HIT_SCHEMA.split(", ")]).astype({"doc_id": "Int64"})
 
-        return docs.select("doc_id", "text").mapInPandas(run, HIT_SCHEMA)
+        hits = docs.select("doc_id", "text").mapInPandas(run, HIT_SCHEMA)
+        if parts > 1:
+            hits = stored(hits, "leaks")
+            shared.unpersist()
+        return hits
 
-    found = [searched(index) for index in build_indexes(benchmark)]
-    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], HIT_SCHEMA)
+    parts, indexes = benchmark_indexes(benchmark)
+    return reduce(DataFrame.union, map(searched, indexes), docs.sparkSession.createDataFrame([], HIT_SCHEMA))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents in which ``find_leaks`` finds an item; all columns stay."""
-    for index in build_indexes(benchmark):
-        docs = docs.where(_holds_none(docs.sparkSession.sparkContext.broadcast(index))("text"))
+    """``docs`` without the documents in which ``find_leaks`` finds an item; all columns stay.
+
+    With several indexes, what one leaves is written before the next is built.
+    """
+    parts, indexes = benchmark_indexes(benchmark)
+    for index in indexes:
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+        docs = docs.where(_holds_none(shared)("text"))
+        if parts > 1:
+            docs = stored(docs, "without-leaks")
+            shared.unpersist()
     return docs
 
 

@@ -139,6 +139,21 @@ def test_every_planted_item_is_found(spark, documents, monkeypatch):
     assert decontamination.find_leaks(documents(rows), benchmark.limit(0)).count() == 0
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, documents, monkeypatch):
+    """Also with repeated rows on both sides and a very long text."""
+    pick = random.Random(8)
+    items = [(k, " ".join(sentence(pick, pick.randrange(5, 20)) for _ in range(2))) for k in range(40)]
+    rows = [(k, sentence(pick, 30) + " ".join(t for _, t in pick.sample(items, 2)) + sentence(pick, 9)) for k in range(30)]
+    rows += [rows[0], (31, (sentence(pick, 5000) + items[3][1]) * 5)]
+    benchmark = spark.createDataFrame([*items, items[0], items[1]], "item_id bigint, text string")
+    found = []
+    for size in (7, 1000):
+        monkeypatch.setattr(decontamination, "INDEX_ITEMS", size)
+        found.append(sorted(map(tuple, decontamination.find_leaks(documents(rows), benchmark).collect())))
+    assert len(found[0]) == 2 * 31 + 1
+    assert found[0] == [pytest.approx(hit) for hit in found[1]]
+
+
 def labelled(pick, name, spoil, share, count=700):
     rows = [(k, k % share == 0) for k in range(count)]
     texts = [(k, spoil(article(pick)) if bad else article(pick)) for k, bad in rows] + [(count, None), (count + 1, "")]
