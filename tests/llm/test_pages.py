@@ -1,7 +1,9 @@
 """WARC archives by exact round trip; page text on small pages made up for the test."""
 
+import gzip
 import hashlib
 import time
+from datetime import UTC, datetime
 
 import pytest
 
@@ -24,6 +26,32 @@ def test_archives_round_trip(spark, tmp_path):
         assert (r.record_type, r.refers_to) == (("revisit", 39) if r.page_id < 39 else ("response", None))
 
 
+def test_every_record_is_valid_and_equal_rows_are_kept_once(spark, tmp_path):
+    """Repeated rows, pages without an id, pages with two payloads, and columns named like the operator's own."""
+    big, other = "<p>made-up page</p>" * 99, "<p>another one</p>" * 99
+    rows = [(1, "u", big), (1, "u", big), (1, "v", big), (2, "u", other), (2, "u", big), (3, "s", "small"), (3, "s", "small"),
+            (None, None, big), (None, None, big), (9, "w", "\r\n\r\n" * 2000)]
+    pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "'x' as copy", "'x' as refers_to", "'x' as original", "'x' as block")
+    path = str(tmp_path / "warc")
+    written = datetime(2024, 5, 6, 7, 8, 9, tzinfo=UTC)
+    warc.write_archives(warc.resolve_revisits(pages), path, written)
+    read = warc.read_archives(spark, path)
+    kept = sorted(((r.page_id or 0, len(r.payload or ""), r.record_type, r.refers_to) for r in read.collect()), key=str)
+    assert kept == sorted([(1, 0, "revisit", 2)] * 3 + [(2, len(other), "response", None), (2, len(big), "response", None)]
+                          + [(3, 5, "response", None)] * 2 + [(0, len(big), "response", None)] * 2 + [(9, 8000, "response", None)], key=str)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).collect()
+    heads = [fields for f in files for fields, _ in warc.records(gzip.decompress(f.content))]
+    assert len({h["warc-record-id"] for h in heads}) == len(rows)
+    assert {h["warc-date"] for h in heads} == {"2024-05-06T07:08:09Z"}
+    assert {h["warc-refers-to"] for h in heads if "warc-refers-to" in h} < {h["warc-record-id"] for h in heads}
+
+
+def test_only_the_first_of_equal_rows_keeps_the_payload(spark):
+    big = "<p>made-up page</p>" * 99
+    resolved = warc.resolve_revisits(spark.createDataFrame([(4, "u", big)] * 3, PAGES)).collect()
+    assert sorted(str(r.refers_to) for r in resolved) == ["4", "4", "None"]
+
+
 def test_no_pages(spark, tmp_path):
     warc.write_archives(warc.resolve_revisits(spark.createDataFrame([], PAGES)), str(tmp_path / "warc"))
     assert warc.read_archives(spark, str(tmp_path / "warc")).count() == 0
