@@ -11,14 +11,24 @@ from pyspark.sql import functions as F
 
 from rebound.llm.tokens import WordCachedEncoder, encoder
 
-# A document's segments in text order: characters and tokens of each, as little-endian
-# unsigned 32-bit integers.
+# A document's segments in text order: characters and tokens of each, as ``packed`` numbers.
 TREE = "struct<chars: binary, tokens: binary>"
 # Applied one after the other, each to the text that the earlier ones left. Positions
 # and lengths are in characters.
 EDITS = "array<struct<position: int, removed: int, inserted: string>>"
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Unsigned numbers in the fewest bytes that hold the greatest, after a byte that tells how many those are."""
+    width = next(w for w in (1, 2, 4) if numbers.max(initial=0) < 1 << 8 * w)
+    return bytes([width]) + numbers.astype(f"<u{width}").tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers that ``packed`` was given."""
+    return np.frombuffer(data, f"<u{data[0]}", offset=1)
+
+
 class SegmentTree:
     """Sums over leaves that are replaced in place.
 
@@ -115,7 +125,7 @@ def with_token_trees(docs: DataFrame, tokenizer: str) -> DataFrame:
             found = encoder(tokenizer).segment_counts(texts.tolist())
             yield pd.DataFrame({
                 "n": [int(t.sum()) for _, t in found],
-                "tree": [{"chars": c.tobytes(), "tokens": t.tobytes()} for c, t in found]})
+                "tree": [{"chars": packed(c), "tokens": packed(t)} for c, t in found]})
 
     names = [c for c in docs.columns if c not in ("n_tokens", "token_tree")]
     return docs.select(*names, count("text").alias("_count")).select(
@@ -127,7 +137,7 @@ def apply_edits(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``text``, ``edits`` as ``EDITS`` says, which may be null or
     empty, and ``token_tree`` as ``with_token_trees`` or this function made it for that
-    text. Without such a column each text is first counted once in whole.
+    text. A text without a tree, such as a new one, is first counted once in whole.
     Returns ``doc_id``, the edited ``text``, its ``n_tokens``, its ``token_tree`` for
     later edits, and ``encoded_chars``, the characters that had to be encoded.
     Null positions and lengths count as 0, a null insertion as empty, a null text as
@@ -138,9 +148,12 @@ def apply_edits(docs: DataFrame, tokenizer: str) -> DataFrame:
         words = encoder(tokenizer)
         for batch in (whole.iloc[k:k + 1000] for whole in batches for k in range(0, len(whole), 1000)):
             if "token_tree" in batch:
-                leaves = [[np.frombuffer(t[k], "<u4") for k in ("chars", "tokens")] for t in batch["token_tree"]]
+                leaves = [t and (unpacked(t["chars"]), unpacked(t["tokens"])) for t in batch["token_tree"]]
             else:
-                leaves = words.segment_counts(batch["text"].tolist())
+                leaves = [None] * len(batch)
+            new = [k for k, counts in enumerate(leaves) if counts is None]
+            for k, counts in zip(new, words.segment_counts([batch["text"].iat[k] for k in new])):
+                leaves[k] = counts
             rows = []
             for text, (chars, tokens), edits in zip(batch["text"], leaves, batch["edits"]):
                 counted = CountedText(text or "", chars, tokens, words)
@@ -149,7 +162,7 @@ def apply_edits(docs: DataFrame, tokenizer: str) -> DataFrame:
                         counted.edit(_whole(e["position"]), _whole(e["removed"]), e["inserted"] or "")
                 chars, tokens = counted.leaves()
                 rows.append(("".join(counted.parts), counted.tree.total[1],
-                             {"chars": chars.tobytes(), "tokens": tokens.tobytes()}, counted.encoded_chars))
+                             {"chars": packed(chars), "tokens": packed(tokens)}, counted.encoded_chars))
             out = pd.DataFrame(rows, columns=["text", "n_tokens", "token_tree", "encoded_chars"])
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rebound.llm import packing, simple8b, token_counts, token_files
@@ -57,6 +58,20 @@ def test_kept_trees_take_further_edits(spark, documents, tokenizer_dir):
     assert [r.n_tokens for r in again] == [len(whole.encode(r.text, add_special_tokens=False).ids) for r in again]
 
 
+def test_documents_without_a_tree_are_counted_anew(spark, documents, tokenizer_dir):
+    """New documents among counted ones, one of them very long, and an empty table."""
+    path = f"{tokenizer_dir}/byte_bpe_50k.json"
+    edits = f"cast(array(named_struct('position', 3, 'removed', 1, 'inserted', 'x y')) as {token_counts.EDITS}) as edits"
+    counted = token_counts.with_token_trees(documents([(1, "some text"), (2, "more text " * 60_000), (3, "new"), (4, None)]), path)
+    some = counted.withColumn("token_tree", F.when(F.col("doc_id") < 3, F.col("token_tree"))).selectExpr("*", edits)
+    whole = Tokenizer.from_file(path)
+    got = token_counts.apply_edits(some, path).collect()
+    assert [r.text[:6] for r in got] == ["somx y", "morx y", "newx y", "x y"]
+    assert [r.n_tokens for r in got] == [len(whole.encode(r.text, add_special_tokens=False).ids) for r in got]
+    assert max(r.encoded_chars for r in got) < 30
+    assert token_counts.apply_edits(some.limit(0), path).isEmpty()
+
+
 @pytest.mark.parametrize("highest", [0, 1, 7, 50_256, 2**31, 2**60 - 1, 2**60, 2**64 - 1])
 @pytest.mark.parametrize("count", [0, 1, 239, 240, 241, 3000])
 def test_coded_integers_come_back(highest, count):
