@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -43,37 +43,44 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(chosen, bitorder="little").view("<i8")[0])
 
 
-def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and the bigint ``simhash`` of each document."""
+def with_fingerprints(docs: DataFrame, shingle: int = 3, also: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns ``also`` and the bigint ``simhash`` of each document."""
 
     @F.pandas_udf("bigint")
     def simhash(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in parts:
             yield pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", simhash("text").alias("simhash"))
+    return docs.select("doc_id", *also, simhash("text").alias("simhash"))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, blocks: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, blocks: int = 4,
+                    also: Sequence[str] = ()) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_distance`` bits.
 
     Returns, for each row of ``docs`` (``doc_id``, ``text``; other columns are not
-    read), ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id``,
-    the smallest ``doc_id`` reachable through links, itself included. A row without a
-    ``doc_id`` gets its fingerprint, but links nothing and has a null ``component_id``.
+    read, but those named in ``also`` are handed on), ``doc_id``, ``fingerprint`` (16
+    hexadecimal digits), ``component_id``, the smallest ``doc_id`` reachable through links,
+    itself included, and ``component``, a number of the group that differs from all other
+    groups' even where ids repeat. A row without a ``doc_id`` gets its fingerprint, but links
+    nothing and has a null ``component_id`` and ``component``.
 
     Copies share a fingerprint and are reduced to one row before any comparison. The
     bits are split into ``blocks`` blocks; two fingerprints within ``max_distance``
     bits agree on at least ``blocks - max_distance`` of them, so only rows sharing
     such blocks are compared. See ``fingerprint_links`` for crowded blocks.
     """
-    prints = stored(with_fingerprints(docs, shingle), "simhash")
-    nodes = stored(prints.where("doc_id is not null").groupBy("simhash").agg(F.min("doc_id").alias("node")), "simhash-nodes")
-    found = connected_components(fingerprint_links(nodes, max_distance, blocks))
-    groups = nodes.join(found, "node", "left").select("simhash", F.coalesce("component", "node").alias("component_id"))
+    prints = stored(with_fingerprints(docs, shingle, also), "simhash")
+    nodes = stored(prints.where("doc_id is not null").groupBy("simhash").agg(F.min("doc_id").alias("least_id")), "simhash-nodes")
+    found = connected_components(fingerprint_links(nodes.select("simhash", F.col("simhash").alias("node")), max_distance, blocks))
+    reached = (nodes.withColumnRenamed("simhash", "node").join(found, "node", "left")
+               .select(F.col("node").alias("simhash"), F.coalesce("component", "node").alias("component"), "least_id"))
+    ids = reached.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    groups = reached.drop("least_id").join(ids, "component")
+    known = F.col("doc_id").isNotNull()
     return prints.join(groups, "simhash", "left").select(
-        "doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"),
-        F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+        "doc_id", *also, F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"),
+        F.when(known, F.col("component_id")).alias("component_id"), F.when(known, F.col("component")).alias("component"))
 
 
 def fingerprint_links(nodes: DataFrame, max_distance: int, blocks: int) -> DataFrame:
