@@ -59,13 +59,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Different texts under one id are different documents; of rows that repeat both, one
     stays. Rows without an id are in no group and all stay.
     """
-    keyed = docs.where("doc_id is not null").withColumn("document_key", F.xxhash64("doc_id", "text"))
-    groups = simhash.near_duplicates(keyed.select(F.col("document_key").alias("doc_id"), "text"), shingle=3, max_distance=2)
-    group_of = groups.groupBy(F.col("doc_id").alias("document_key")).agg(F.min("component_id").alias("component_id"))
-    ids = keyed.groupBy("document_key").agg(F.min("doc_id").alias("doc_id"))
-    first = ids.join(group_of, "document_key").groupBy("component_id").agg(
-        F.min(F.struct("doc_id", "document_key"))["document_key"].alias("document_key"))
-    kept = keyed.join(first, "document_key", "left_semi").dropDuplicates(["document_key"])
+    keyed = docs.where("doc_id is not null").withColumn("text_digest", F.sha2("text", 256))
+    groups = simhash.near_duplicates(keyed, shingle=3, max_distance=2, also=["text_digest"])
+    document = F.struct("doc_id", F.coalesce("text_digest", F.lit("")).alias("text_digest"))
+    first = groups.groupBy("component").agg(F.min(document).alias("document")).select(F.col("document").alias("document_key"))
+    kept = keyed.withColumn("document_key", document).join(first, "document_key", "left_semi").dropDuplicates(["document_key"])
     return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
@@ -94,10 +92,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; each stage's result is written and read back."""
+    """Apply all stages to the ``documents`` table; each stage's result is written and read back.
+
+    The session's batch size for Python workers is as before when the stages are done.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
     folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+            docs = spark.read.parquet(f"{folder}/{number}")
+    finally:
+        spark.conf.set(setting, before)
     return docs

@@ -189,15 +189,12 @@ class VersionedTable:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for job state: the session's ``spark.checkpoint.dir``.
 
-    Where that is unset, the checkpoint folder of the running context, or else a new
-    folder in the warehouse: executors must all see it, so it is never a temporary
-    folder of one machine.
+    Where that is unset, the folder ``jobs`` in the warehouse, so that later sessions find the
+    state too. Executors must all see it, so it is never a temporary folder of one machine.
     """
-    context = spark.sparkContext
-    folder = (spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-              or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/jobs-{uuid.uuid4().hex}")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/jobs"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
