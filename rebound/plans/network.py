@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebound.functions.calendar import month_start
 from rebound.functions.modes import MODE_COLUMNS, ratio_column, total_column
-from rebound.operators import disruptions, filling, upsert, week_shape
+from rebound.operators import disruptions, filling, maturity, upsert, week_shape
 from rebound.plans.lines import build_line_series, normalized_lines
-from rebound.sources.tables import read_line_feed, read_lines
-from rebound.sources.versioned import published
+from rebound.sources.tables import read_line_feed, read_lines, read_wide_daily
+from rebound.sources.versioned import published, written
+
+# The last day of the feed's last complete month.
+LAST_STATE = dt.date(2026, 4, 30)
 
 
 def network_daily_wide(spark: SparkSession, root: str) -> DataFrame:
-    """Build the wide daily table of the recovery analyses from the line feed, and write it.
+    """Build the wide daily table of the recovery analyses from the line feed, write it and read it back."""
+    return read_wide_daily(spark, write_network_daily(spark, root))
+
+
+def write_network_daily(spark: SparkSession, root: str) -> str:
+    """Write the wide daily table built from the line feed; returns its folder, a root for the recovery analyses.
 
     A mode's ratio is its riders over those of the comparable 2019 day, both summed
     over the lines with a positive total and ratio, so busy lines weigh more.
@@ -31,7 +41,7 @@ def network_daily_wide(spark: SparkSession, root: str) -> DataFrame:
         share = F.round(F.col(f"_{prefix}_riders") / F.col(f"_{prefix}_2019"), 6).cast("decimal(18,6)")
         columns += [F.col(total_column(prefix)), share.alias(ratio_column(prefix))]
     wide = series.groupBy(F.col("dte").alias("ride_date")).agg(*measures).select("ride_date", *columns)
-    return published(wide, "network_daily_wide", root)
+    return written(wide, "mode_ridership_daily", root)
 
 
 def agency_disruptions(spark: SparkSession, root: str) -> DataFrame:
@@ -81,3 +91,12 @@ def monthly_riders_revisions(spark: SparkSession, root: str) -> DataFrame:
     same = (F.col("riders").eqNullSafe(F.lag("riders").over(until))
             & (F.col("line_days") == F.lag("line_days", 1, 0).over(until)))
     return standing.withColumn("_same", same).where("not _same").drop("_same")
+
+
+def final_riders_estimate(spark: SparkSession, root: str, last_state: dt.date = LAST_STATE) -> DataFrame:
+    """Riders per mode and month as reported by ``last_state``, and what they will grow to.
+
+    Late rows keep coming in for months. How much a month still grows is taken from how the
+    mode's earlier months grew at the same age.
+    """
+    return maturity.estimate_final(monthly_riders_revisions(spark, root), last_state)

@@ -26,6 +26,7 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -204,8 +205,16 @@ def job_folder(spark: SparkSession, name: str, root: str) -> str:
     return f"{shared_folder(spark)}/{name}-{digest}"
 
 
+def written(df: DataFrame, name: str, root: str) -> str:
+    """Write ``df`` as the plain Parquet table ``name`` into a new folder of job ``name``; returns that folder.
+
+    Folders begin with the UTC time of the run, so the last one by name is the latest.
+    """
+    folder = f"{job_folder(df.sparkSession, name, root)}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
 def published(df: DataFrame, name: str, root: str) -> DataFrame:
-    """Write ``df`` as the new version of job ``name``'s own table and read it back."""
-    table = VersionedTable(df.sparkSession, job_folder(df.sparkSession, name, root), df.schema)
-    table.replace(df)
-    return table.read()
+    """Write ``df`` as the plain Parquet table ``name`` and read it back."""
+    return df.sparkSession.read.schema(df.schema).parquet(f"{written(df, name, root)}/{name}.parquet")
