@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from rebound.llm.shared import bounded_sample, fold_of, stored
 
-#: Documents whose terms are weighed against each other, at most (about): confirmed toxic ones
-#: and others. Which terms there are, and how telling, is counted over all documents.
+#: Confirmed toxic documents to learn from, at most (about), and others whose terms are weighed
+#: against theirs. How common a term is otherwise is counted over all documents.
 TOXIC_ROWS = 6_000
 UNLABELLED_ROWS = 18_000
-#: Terms of the model are in this many confirmed toxic documents at least, are this many times as
+#: Terms of the model are in this many of the toxic documents at least, are this many times as
 #: common there as in all documents, and that by this many standard deviations.
 LEAST_DOCUMENTS = 4
 LEAST_LIFT = 2
@@ -93,9 +93,9 @@ def fit(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROWS,
         unlabelled_rows: int = UNLABELLED_ROWS) -> ToxicityModel:
     """Learn from documents outside fold 0 that ``labels`` confirm as toxic, and from unlabelled ones.
 
-    Terms are counted over all these documents. Their weights are then trained on about
-    ``toxic_rows`` and ``unlabelled_rows`` documents at most, chosen by a hash of their ids;
-    of a document only its ``text`` counts. The share of toxic documents is taken from the
+    Of the confirmed ones about ``toxic_rows`` at most are used, chosen by a hash of their ids.
+    Terms are counted over them and over all documents. Their weights are then trained on them
+    and about ``unlabelled_rows`` others; of a document only its ``text`` counts. The share of toxic documents is taken from the
     labels of ``docs`` outside fold 0; where labels of one document differ, it is toxic. Without a
     confirmed toxic document every score is 0.
     """
@@ -104,10 +104,9 @@ def fit(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROWS,
     share = usable.agg(F.avg("toxic")).first()[0]
     if not share:
         return ToxicityModel({}, -30.0)
-    confirmed = usable.where("toxic = 1").select("doc_id")
+    chosen = bounded_sample(usable.where("toxic = 1").select("doc_id"), "doc_id", toxic_rows)
     others = docs.where(fold_of(F.col("doc_id")) != 0).select("doc_id", "text")
-    lifts = telling_terms(others.join(confirmed.withColumn("toxic", F.lit(True)), "doc_id", "left"))
-    chosen = bounded_sample(confirmed, "doc_id", toxic_rows)
+    lifts = telling_terms(others.join(F.broadcast(chosen.withColumn("toxic", F.lit(True))), "doc_id", "left"))
     sample = stored(
         others.join(F.broadcast(chosen), "doc_id").select(F.lit(True).alias("toxic"), "text")
         .union(bounded_sample(others, "doc_id", unlabelled_rows).select(F.lit(False), "text")), "toxicity-sample")
