@@ -18,6 +18,10 @@ TREE = "struct<chars: binary, tokens: binary>"
 EDITS = "array<struct<position: int, removed: int, inserted: string>>"
 
 
+# Words an encoder remembers here. Edited texts and trees need memory too.
+_KEPT_WORDS = 300_000
+
+
 def packed(numbers: np.ndarray) -> bytes:
     """Unsigned numbers in the fewest bytes that hold the greatest, after a byte that tells how many those are."""
     width = next(w for w in (1, 2, 4) if numbers.max(initial=0) < 1 << 8 * w)
@@ -122,7 +126,7 @@ def with_token_trees(docs: DataFrame, tokenizer: str) -> DataFrame:
     @F.pandas_udf(f"struct<n: bigint, tree: {TREE}>")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = encoder(tokenizer).segment_counts(texts.tolist())
+            found = encoder(tokenizer, _KEPT_WORDS).segment_counts(texts.tolist())
             yield pd.DataFrame({
                 "n": [int(t.sum()) for _, t in found],
                 "tree": [{"chars": packed(c), "tokens": packed(t)} for c, t in found]})
@@ -145,7 +149,7 @@ def apply_edits(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = encoder(tokenizer)
+        words = encoder(tokenizer, _KEPT_WORDS)
         for batch in (whole.iloc[k:k + 1000] for whole in batches for k in range(0, len(whole), 1000)):
             if "token_tree" in batch:
                 leaves = [t and (unpacked(t["chars"]), unpacked(t["tokens"])) for t in batch["token_tree"]]
