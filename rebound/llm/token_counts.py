@@ -6,8 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rebound.llm.tokens import WordCachedEncoder, encoder
 
@@ -20,6 +21,7 @@ EDITS = "array<struct<position: int, removed: int, inserted: string>>"
 
 # Words an encoder remembers here. Edited texts and trees need memory too.
 _KEPT_WORDS = 300_000
+_BATCH = 1000  # documents at a time
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -123,17 +125,17 @@ def with_token_trees(docs: DataFrame, tokenizer: str) -> DataFrame:
     of those names). A null text has no tokens.
     """
 
-    @F.pandas_udf(f"struct<n: bigint, tree: {TREE}>")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            found = encoder(tokenizer, _KEPT_WORDS).segment_counts(texts.tolist())
-            yield pd.DataFrame({
-                "n": [int(t.sum()) for _, t in found],
-                "tree": [{"chars": packed(c), "tokens": packed(t)} for c, t in found]})
+    kept = docs.drop("n_tokens", "token_tree")
 
-    names = [c for c in docs.columns if c not in ("n_tokens", "token_tree")]
-    return docs.select(*names, count("text").alias("_count")).select(
-        *names, F.col("_count.n").alias("n_tokens"), F.col("_count.tree").alias("token_tree"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(k, _BATCH) for whole in batches for k in range(0, whole.num_rows, _BATCH)):
+            found = encoder(tokenizer, _KEPT_WORDS).segment_counts(batch["text"].to_pylist())
+            tree = pa.StructArray.from_arrays([pa.array(map(packed, side), pa.binary()) for side in zip(*found)], ["chars", "tokens"])
+            counts = pa.array([int(tokens.sum()) for _, tokens in found], pa.int64())
+            yield pa.record_batch([*batch.columns, counts, tree], [*batch.schema.names, "n_tokens", "token_tree"])
+
+    tree_type = T.StructType().add("chars", T.BinaryType()).add("tokens", T.BinaryType())
+    return kept.mapInArrow(count, T.StructType([*kept.schema, T.StructField("n_tokens", T.LongType()), T.StructField("token_tree", tree_type)]))
 
 
 def apply_edits(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -150,7 +152,7 @@ def apply_edits(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = encoder(tokenizer, _KEPT_WORDS)
-        for batch in (whole.iloc[k:k + 1000] for whole in batches for k in range(0, len(whole), 1000)):
+        for batch in (whole.iloc[k:k + _BATCH] for whole in batches for k in range(0, len(whole), _BATCH)):
             if "token_tree" in batch:
                 leaves = [t and (unpacked(t["chars"]), unpacked(t["tokens"])) for t in batch["token_tree"]]
             else:
