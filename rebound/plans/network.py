@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rebound.functions.calendar import month_start
 from rebound.functions.modes import MODE_COLUMNS, ratio_column, total_column
-from rebound.operators import disruptions, filling, maturity, upsert, week_shape
+from rebound.operators import disruptions, filling, levels, maturity, phases, upsert, week_shape
 from rebound.plans.lines import build_line_series, normalized_lines
 from rebound.sources.tables import read_line_feed, read_lines, read_wide_daily
 from rebound.sources.versioned import published, written
@@ -61,6 +61,16 @@ def line_week_groups(spark: SparkSession, root: str) -> DataFrame:
     return week_shape.week_groups(published(profiles, "line_week_profiles", root))
 
 
+def line_recovery_phases(spark: SparkSession, root: str) -> DataFrame:
+    """When each line's recovery rose or fell for good: its phases of steady percent of 2019."""
+    return phases.steady_phases(build_line_series(spark, root), ["line_id"])
+
+
+def line_monthly_level(spark: SparkSession, root: str) -> DataFrame:
+    """Each line's riders per day by month, whichever weekdays the month had or missed."""
+    return levels.monthly_levels(build_line_series(spark, root), ["line_id"])
+
+
 def monthly_riders_revisions(spark: SparkSession, root: str) -> DataFrame:
     """How each month's riders per mode stood at each month's end, where that changed.
 
