@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rebound.llm import (
     decontamination,
+    edit_log,
     html_text,
     lexical_search,
     packing,
@@ -84,3 +85,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
     """The documents that best match each benchmark item."""
     return lexical_search.best_documents(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def token_counts_after_edits(spark: SparkSession, root: str) -> DataFrame:
+    """How many characters and tokens each document of the edit log holds after each edit."""
+    return edit_log.counts_after_edits(read(spark, root, "document_edits"))
