@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from rebound.functions.calendar import month_start
 from rebound.functions.modes import MODE_COLUMNS, ratio_column, total_column
 from rebound.operators import disruptions, filling, levels, maturity, phases, upsert, week_shape
-from rebound.plans.lines import build_line_series, normalized_lines
+from rebound.plans.lines import build_line_series, clean_line_series, normalized_lines
 from rebound.sources.tables import read_line_feed, read_lines, read_wide_daily
 from rebound.sources.versioned import published, written
 
 # The last day of the feed's last complete month.
 LAST_STATE = dt.date(2026, 4, 30)
+# Days of whole lines that one task completes, so that its sorts need the same memory however large the feed.
+DAYS_PER_TASK = 250_000
 
 
 def network_daily_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -51,8 +53,17 @@ def agency_disruptions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_daily_filled(spark: SparkSession, root: str) -> DataFrame:
-    """Each line's riders for every day from its first to its last, missing ones estimated."""
-    return filling.fill_by_weekday(build_line_series(spark, root), ["line_id"])
+    """Each line's riders for every day from its first to its last, missing ones estimated.
+
+    Missing days take memory too, so the days between each line's first and last are summed
+    up first and tell over how many tasks the lines are spread. Of the precedence of reports,
+    the report time and the total alone decide on a day's total.
+    """
+    feed = read_line_feed(spark, root).where("ride_date is not null").select("line_id", "ride_date", "reported_at", "total")
+    spans = feed.groupBy("line_id").agg((F.datediff(F.max("ride_date"), F.min("ride_date")) + 1).alias("days"))
+    tasks = 1 + (spans.agg(F.sum("days")).first()[0] or 0) // DAYS_PER_TASK
+    latest = upsert.latest_per_key(feed, ["line_id", "ride_date"], upsert.FEED_RANK[:2]).repartition(tasks, "line_id")
+    return filling.fill_by_weekday(clean_line_series(latest, read_lines(spark, root)), ["line_id"])
 
 
 def line_week_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 from feed_rows import day, days_between, feed_row, write_tables
+from pyspark.sql import functions as F
 
 from rebound.operators.week_shape import SHARES, week_groups
 from rebound.plans import lines, network
@@ -73,6 +74,14 @@ def test_filled_series_has_every_day(spark, folder, series):
     assert {(r.line_id, r.dte): (r.total, r.filled_total) for r in got} == expected
 
 
+def test_lines_with_long_gaps_are_filled_in_many_tasks(spark, tmp_path):
+    # Made-up lines that reported on two days ten years apart: few rows to read, many days to fill.
+    folder = made_up(spark, tmp_path, {line: {day("2010-01-01"): 1, day("2020-01-01"): 3} for line in range(200)})
+    tasks = network.line_daily_filled(spark, folder).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 200 * 3653
+    assert max(r["count"] for r in tasks) < 400_000
+
+
 def brute_disruptions(series):
     totals = {(r.line_id, r.dte): r.total for r in series if r.total is not None}
     agencies = {r.line_id: r.agency_id for r in series}
