@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from rebound.llm.tokens import WordCachedEncoder, encoder
+from rebound.llm.tokens import WordCachedEncoder, counter
 
 # A document's segments in text order: characters and tokens of each, as ``packed`` numbers.
 TREE = "struct<chars: binary, tokens: binary>"
@@ -18,9 +18,6 @@ TREE = "struct<chars: binary, tokens: binary>"
 # and lengths are in characters.
 EDITS = "array<struct<position: int, removed: int, inserted: string>>"
 
-
-# Words an encoder remembers here. Edited texts and trees need memory too.
-_KEPT_WORDS = 300_000
 _BATCH = 1000  # documents at a time
 
 
@@ -42,26 +39,28 @@ class SegmentTree:
     ``2k`` and ``2k + 1``. Each node holds the characters and tokens below it.
     """
 
-    def __init__(self, leaves: np.ndarray):
-        self.width = 1 << max(0, len(leaves) - 1).bit_length()
-        self.sums = np.zeros((2 * self.width, 2), np.int64)
-        self.sums[self.width:self.width + len(leaves)] = leaves
+    def __init__(self, chars: np.ndarray, tokens: np.ndarray):
+        self.width = 1 << max(0, len(chars) - 1).bit_length()
+        sums = np.zeros((2, 2 * self.width), np.int64)
+        sums[:, self.width:self.width + len(chars)] = chars, tokens
         level = self.width
         while level > 1:
             half = level // 2
-            self.sums[half:level] = self.sums[level:2 * level:2] + self.sums[level + 1:2 * level:2]
+            sums[:, half:level] = sums[:, level:2 * level:2] + sums[:, level + 1:2 * level:2]
             level = half
+        # Lists, as edits read and change single numbers.
+        self.chars, self.tokens = sums.tolist()
 
     @property
     def total(self) -> tuple[int, int]:
-        return int(self.sums[1, 0]), int(self.sums[1, 1])
+        return self.chars[1], self.tokens[1]
 
     def find(self, position: int) -> tuple[int, int]:
         """The leaf that holds the character at ``position`` and the characters before the leaf."""
         node, before = 1, 0
         while node < self.width:
             node *= 2
-            left = int(self.sums[node, 0])
+            left = self.chars[node]
             if position - before >= left:
                 before += left
                 node += 1
@@ -70,11 +69,17 @@ class SegmentTree:
     def replace(self, leaf: int, chars: int, tokens: int) -> None:
         """Set a leaf and update the sums above it."""
         node = leaf + self.width
-        change = np.array([chars, tokens]) - self.sums[node]
+        more_chars, more_tokens = chars - self.chars[node], tokens - self.tokens[node]
         while node:
-            self.sums[node] += change
+            self.chars[node] += more_chars
+            self.tokens[node] += more_tokens
             node //= 2
 
+    def leaves(self) -> tuple[np.ndarray, np.ndarray]:
+        """Characters and tokens of the leaves that hold any characters."""
+        chars, tokens = (np.array(side[self.width:], "<u4") for side in (self.chars, self.tokens))
+        return chars[chars > 0], tokens[chars > 0]
+
 
 class CountedText:
     """A text with the token count of each of its segments.
@@ -85,7 +90,7 @@ class CountedText:
 
     def __init__(self, text: str, chars: np.ndarray, tokens: np.ndarray, words: WordCachedEncoder):
         self.words = words
-        self.tree = SegmentTree(np.column_stack((chars, tokens)) if len(chars) else np.zeros((1, 2)))
+        self.tree = SegmentTree(chars, tokens)
         ends = np.cumsum(chars, dtype=np.int64).tolist()
         self.parts = [text[a:b] for a, b in zip([0, *ends[:-1]], ends)] or [""]
         self.encoded_chars = 0
@@ -104,19 +109,13 @@ class CountedText:
             self.parts[leaf] = ""
             self.tree.replace(leaf, 0, 0)
         self.parts[first] = new
-        self.tree.replace(first, len(new), len(self.words.encode([new])[0]))
+        self.tree.replace(first, len(new), self.words.count(new))
 
     def _segment(self, position: int) -> tuple[int, int]:
         """The segment at ``position``, or the nearest one, and the characters before it."""
         size = self.tree.total[0]
         return self.tree.find(min(max(position, 0), size - 1)) if size else (0, 0)
 
-    def leaves(self) -> tuple[np.ndarray, np.ndarray]:
-        """Characters and tokens of the segments that are left."""
-        sums = self.tree.sums[self.tree.width:]
-        sums = sums[sums[:, 0] > 0]
-        return sums[:, 0].astype("<u4"), sums[:, 1].astype("<u4")
-
 
 def with_token_trees(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Count the tokens of every whole text once and keep the count of each segment.
@@ -129,7 +128,7 @@ def with_token_trees(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(k, _BATCH) for whole in batches for k in range(0, whole.num_rows, _BATCH)):
-            found = encoder(tokenizer, _KEPT_WORDS).segment_counts(batch["text"].to_pylist())
+            found = counter(tokenizer).segment_counts(batch["text"].to_pylist())
             tree = pa.StructArray.from_arrays([pa.array(map(packed, side), pa.binary()) for side in zip(*found)], ["chars", "tokens"])
             counts = pa.array([int(tokens.sum()) for _, tokens in found], pa.int64())
             yield pa.record_batch([*batch.columns, counts, tree], [*batch.schema.names, "n_tokens", "token_tree"])
@@ -151,7 +150,7 @@ def apply_edits(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = encoder(tokenizer, _KEPT_WORDS)
+        words = counter(tokenizer)
         for batch in (whole.iloc[k:k + _BATCH] for whole in batches for k in range(0, len(whole), _BATCH)):
             if "token_tree" in batch:
                 leaves = [t and (unpacked(t["chars"]), unpacked(t["tokens"])) for t in batch["token_tree"]]
@@ -166,7 +165,7 @@ def apply_edits(docs: DataFrame, tokenizer: str) -> DataFrame:
                 for e in edits if edits is not None else ():
                     if e is not None:
                         counted.edit(_whole(e["position"]), _whole(e["removed"]), e["inserted"] or "")
-                chars, tokens = counted.leaves()
+                chars, tokens = counted.tree.leaves()
                 rows.append(("".join(counted.parts), counted.tree.total[1],
                              {"chars": packed(chars), "tokens": packed(tokens)}, counted.encoded_chars))
             out = pd.DataFrame(rows, columns=["text", "n_tokens", "token_tree", "encoded_chars"])

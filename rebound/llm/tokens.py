@@ -47,7 +47,7 @@ class WordCachedEncoder:
             self.opens[[i for t, i in tokens.items() if t[0] in "\u0120\u010a"]] = True
         else:  # white space is dropped, and the last token of a word may be marked
             self.closes[[i for t, i in tokens.items() if t.endswith(_WORD_END)]] = True
-        self.words: dict[str, bytes | None] = {}  # None: ends in white space
+        self.words: dict[str, bytes | int | None] = {}  # None: ends in white space
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
@@ -68,13 +68,20 @@ class WordCachedEncoder:
         out = []
         for text, parts in zip(texts, self._known_parts(texts)):
             try:
-                tokens = [len(self.words[p]) // _ID_BYTES for p in parts]
-            except TypeError:
+                tokens = self._known_counts(parts)
+            except TypeError:  # no parts, or one without ids
                 parts = _SEGMENT_END.split(text)
-                tokens = [len(self._whole(p)) // _ID_BYTES for p in parts]
-            out.append((np.fromiter(map(len, parts), "<u4", len(parts)), np.array(tokens, "<u4")))
+                tokens = np.fromiter(map(self.count, parts), "<u4", len(parts))
+            out.append((np.fromiter(map(len, parts), "<u4", len(parts)), tokens))
         return out
 
+    def count(self, text: str) -> int:
+        """The number of tokens of a short text, encoded whole and not remembered."""
+        return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _known_counts(self, parts: list[str]) -> np.ndarray:
+        return np.fromiter((len(self.words[p]) // _ID_BYTES for p in parts), "<u4", len(parts))
+
     def _known_parts(self, texts: Sequence[str | None]) -> list[list[str] | None]:
         """Each text's words, all of them encoded, or None where a text has to be encoded whole."""
         if len(self.words) > self.kept_words:
@@ -131,7 +138,23 @@ class WordCachedEncoder:
         self.words.update((w, data[s:e]) for w, (s, e) in zip(words, parts, strict=True))
 
 
+class WordCounter(WordCachedEncoder):
+    """Counts the tokens of segments and remembers only each word's count, which takes less time and memory."""
+
+    def _known_counts(self, parts: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.words.__getitem__, parts), "<u4", len(parts))
+
+    def _keep(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        self.words.update(zip(words, (ends - starts).tolist(), strict=True))
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str, kept_words: int = KEPT_WORDS) -> WordCachedEncoder:
     """The process's encoder for the tokenizer file at ``path``; workers keep it between tasks."""
     return WordCachedEncoder(path, kept_words)
+
+
+@lru_cache(maxsize=2)
+def counter(path: str, kept_words: int = KEPT_WORDS) -> WordCounter:
+    """The process's token counter for the tokenizer file at ``path``; workers keep it between tasks."""
+    return WordCounter(path, kept_words)

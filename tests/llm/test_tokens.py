@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rebound.llm import packing, simple8b, token_counts, token_files
-from rebound.llm.tokens import WordCachedEncoder
+from rebound.llm.tokens import WordCachedEncoder, WordCounter
 
 LETTERS = " \n\t\r ab.'s12é́<>"
 
@@ -47,6 +47,19 @@ def test_edited_counts_equal_new_counts(tokenizer_dir, name):
         assert ("".join(counted.parts), counted.tree.total) == (text, (len(text), len(whole)))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_counter_keeps_a_number_for_each_word_and_none_of_edited_ones(tokenizer_dir, name):
+    words, whole, texts = WordCounter(f"{tokenizer_dir}/{name}"), Tokenizer.from_file(f"{tokenizer_dir}/{name}"), odd_texts()
+    for text, (chars, tokens) in zip(texts, words.segment_counts(texts)):
+        assert (chars.sum(), tokens.sum()) == (len(text or ""), len(whole.encode(text or "", add_special_tokens=False).ids)), repr(text)
+    assert {type(n) for n in words.words.values()} == {int, type(None)}
+    (chars, tokens), = words.segment_counts(["a b"])
+    counted = token_counts.CountedText("a b", chars, tokens, words)
+    counted.edit(1, 0, "typed once")
+    assert counted.tree.total == (13, len(whole.encode("atyped once b", add_special_tokens=False).ids))
+    assert "atyped" not in words.words and " once" not in words.words
+
+
 def test_kept_trees_take_further_edits(spark, documents, tokenizer_dir):
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     edits = "array(named_struct('position', 2, 'removed', 3, 'inserted', 'new words'), null)"
