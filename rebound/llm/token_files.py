@@ -49,15 +49,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
 
         held = 0
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at:at + 1000]
-                for name, own in zip(part["doc_id"].tolist(), encoder(tokenizer).encode(part["text"].tolist())):
-                    ids.append(np.append(own, np.uint32(end_id)))
-                    names.append(None if pd.isna(name) else int(name))
-                    held += len(ids[-1])
-                    if held >= RUN_IDS:
-                        yield coded()
-                        before, held, ids, names = before + held, 0, [], []
+            for name, own in zip(batch["doc_id"].tolist(), encoder(tokenizer).encode_many(batch["text"].tolist())):
+                ids.append(np.append(own, np.uint32(end_id)))
+                names.append(None if pd.isna(name) else int(name))
+                held += len(ids[-1])
+                if held >= RUN_IDS:
+                    yield coded()
+                    before, held, ids, names = before + held, 0, [], []
         if ids:
             yield coded()
 

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Sequence
+import string
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words a process keeps; when more come, it starts anew. A million take about 250 MB.
 KEPT_WORDS = 1_000_000
+#: Characters whose words are looked up together; more take more memory and repeat fewer words.
+CHARS_AT_ONCE = 4_000_000
 _PER_CALL = 200
 _ID_BYTES = 4
 _CUTS = (" ", "\n")
+_UNKNOWN = 2**32 - 1
 _SEGMENT_END = re.compile(r"(?<=\S)(?=\s)")
 _WORD_END = "</w>"
 # Letters that stay one letter each in lower case, then perhaps ASCII signs but no
@@ -47,6 +53,10 @@ class WordCachedEncoder:
             self.opens[[i for t, i in tokens.items() if t[0] in "\u0120\u010a"]] = True
         else:  # white space is dropped, and the last token of a word may be marked
             self.closes[[i for t, i in tokens.items() if t.endswith(_WORD_END)]] = True
+        # A letter before the last signs of a word. Signs of added tokens don't count, so that no cut breaks one.
+        added = "'" + "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        signs = "".join(s for s in string.punctuation if s not in added)
+        self.last_signs = f"([A-Za-zÀ-ÖØ-öø-ſ])([{re.escape(signs)}]+)$"
         self.words: dict[str, bytes | int | None] = {}  # None: ends in white space
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
@@ -59,6 +69,38 @@ class WordCachedEncoder:
         except TypeError:  # no parts, or one without ids
             return self._whole(text)
 
+    def encode_many(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+        """What ``encode`` returns, in less time for many texts and in more for a few short ones."""
+        steps = np.cumsum([len(t or "") for t in texts]) // CHARS_AT_ONCE
+        for start, end in pairwise([*np.flatnonzero(np.diff(steps, prepend=-1)), len(texts)]):
+            yield from self._encode_columns(texts[start:end])
+
+    def _encode_columns(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+        """Cut texts and join their ids column by column, looking up each distinct word once."""
+        if len(self.words) > self.kept_words:
+            self.words.clear()
+        whole = {k for k, t in enumerate(texts) if t and ("\0" in t or self.separator in t)}
+        marked = pa.array(["" if t is None or k in whole else t for k, t in enumerate(texts)], pa.large_string())
+        for mark in _CUTS:
+            marked = pc.replace_substring(marked, mark, "\0" + mark)
+        words, text_ends = _distinct_parts(marked)
+        del marked
+        # Signs after a word are learned by themselves, not again with every word.
+        parts, word_ends = _distinct_parts(pc.replace_substring_regex(words.dictionary, self.last_signs, "\\1\0\\2"))
+        ids = self._ids(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = _joined_ids(_joined_ids(ids, parts, word_ends), words, text_ends)
+        data, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+        whole.update((np.searchsorted(ends, np.flatnonzero(data == _UNKNOWN), side="right") - 1).tolist())
+        return [np.frombuffer(self._whole(t), "<u4") if k in whole else data[ends[k]:ends[k + 1]] for k, t in enumerate(texts)]
+
+    def _ids(self, words: list[str]) -> pa.LargeListArray:
+        """The ids of each word; ``_UNKNOWN`` for one that has none by itself."""
+        self._learn([w for w in words if w not in self.words])
+        unknown = np.uint32(_UNKNOWN).tobytes()
+        found = [unknown if ids is None else ids for ids in map(self.words.__getitem__, words)]
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) // _ID_BYTES
+        return pa.LargeListArray.from_arrays(np.append(0, ends), np.frombuffer(b"".join(found), "<u4"))
+
     def segment_counts(self, texts: Sequence[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Characters and tokens of each segment of each text.
 
@@ -138,6 +180,18 @@ class WordCachedEncoder:
         self.words.update((w, data[s:e]) for w, (s, e) in zip(words, parts, strict=True))
 
 
+def _distinct_parts(marked: pa.LargeStringArray) -> tuple[pa.DictionaryArray, pa.Int32Array]:
+    """The parts of all texts, which NUL separates, and where each text's parts begin and end."""
+    parts = pc.split_pattern(marked, "\0")
+    return parts.flatten().dictionary_encode(), parts.offsets
+
+
+def _joined_ids(ids: pa.LargeListArray, parts: pa.DictionaryArray, ends: pa.Int32Array) -> pa.LargeListArray:
+    """The ids of each text, given those of each distinct part."""
+    taken = ids.take(parts.indices)
+    return pa.LargeListArray.from_arrays(taken.offsets.take(ends), taken.values)
+
+
 class WordCounter(WordCachedEncoder):
     """Counts the tokens of segments and remembers only each word's count, which takes less time and memory."""
 

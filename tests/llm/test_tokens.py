@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rebound.llm import packing, simple8b, token_counts, token_files
+from rebound.llm import packing, simple8b, token_counts, token_files, tokens
 from rebound.llm.tokens import WordCachedEncoder, WordCounter
 
 LETTERS = " \n\t\r ab.'s12é́<>"
@@ -30,6 +30,23 @@ def test_ids_equal_those_of_whole_texts(tokenizer_dir, name):
         assert ids.tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("chars", [1, 200, 4_000_000])
+def test_ids_of_many_texts_equal_those_of_whole_texts(tokenizer_dir, monkeypatch, name, chars):
+    monkeypatch.setattr(tokens, "CHARS_AT_ONCE", chars)
+    words, whole = WordCachedEncoder(f"{tokenizer_dir}/{name}"), Tokenizer.from_file(f"{tokenizer_dir}/{name}")
+    texts = [*odd_texts(), "it's, it's' a|> <|endoftext|", "Où?! où?!. x.Σ aΣ.b, été's", None]  # made up as well
+    for text, ids in zip(texts, words.encode_many(texts), strict=True):
+        assert ids.tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
+    assert list(words.encode_many([])) == []
+
+
+def test_many_texts_learn_a_word_once_whatever_signs_follow(tokenizer_dir):
+    words = WordCachedEncoder(f"{tokenizer_dir}/byte_bpe_50k.json")
+    list(words.encode_many(["a word. a word, a word!", "a word", " word?"]))
+    assert set(words.words) == {"", "a", " a", " word", ".", ",", "!", "?"}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_edited_counts_equal_new_counts(tokenizer_dir, name):
     words, pick = WordCachedEncoder(f"{tokenizer_dir}/{name}"), random.Random(5)
